@@ -10,6 +10,7 @@ folder (``spark.checkpoint.dir``), in a fresh sub-folder per run.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,20 @@ from .operators.dedup import dedup_by_priority as _dedup_by_priority
 from .operators.dedup import dedup_lookup as _dedup_lookup
 from .operators.joins import join_hierarchy as _join_hierarchy
 from .operators.joins import rows_with_parent, rows_without_parent
+from .operators.upsert import changed_rows
 from .plans import feed_audit, reports, star
-from .schema import FACT_BUILD_COLUMNS
+from .plans.sql_reports import (call_daily_transaction, register_report_functions,
+                                register_warehouse_views)
+from .plans.versioned import VersionedTables
+from .plans.warehouse import (TableLoad, Warehouse, distinct_db_rows, load_report,
+                              load_star_schema, read_quarantine, split_orphans, upsert_table,
+                              write_quarantine)
+from .session import new_work_dir
 from .sources.feeds import conform_db_feed, type_csv_feed, type_sheet_feed
 from .sources.tables import extract_sources as _extract_sources
-from .sources.tables import read_source, source_shapes
+from .sources.tables import read_source, source_shapes, table_path
+
+log = logging.getLogger(__name__)
 
 # Report parameters used when a job is run without its own.
 DEFAULT_SEARCH = "ka"
@@ -349,3 +359,87 @@ def daily_transactions_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def top_accounts_by_volume(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_accounts_by_volume(read_source(spark, root, "wh_transaction"), 20)
+
+
+# ---------------------------------------------------------------- loading
+
+
+def new_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A fresh warehouse in the shared folder whose fact starts as ``wh_transaction``.
+
+    The dimensions start empty; the stored fact export is adopted as the
+    fact's first version and only ever read.
+    """
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    warehouse.start_from("FactTransaction", table_path(root, "wh_transaction"))
+    return warehouse
+
+
+def run_etl_into(spark: SparkSession, root: str, warehouse: Warehouse,
+                 run_id: str | None = None, on_step=None) -> list[TableLoad]:
+    """Extract, build, validate, quarantine and upsert into ``warehouse``."""
+    return load_star_schema(warehouse, _star(spark, root), run_id=run_id, on_step=on_step)
+
+
+def run_etl(spark: SparkSession, root: str) -> DataFrame:
+    """The full load into a fresh warehouse; returns the fact table afterwards."""
+    warehouse = new_warehouse(spark, root)
+    run_etl_into(spark, root, warehouse)
+    return warehouse.read("FactTransaction")
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The full load, reporting what each table received."""
+    warehouse = new_warehouse(spark, root)
+    return load_report(spark, run_etl_into(spark, root, warehouse))
+
+
+def daily_transactions_after_load(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report for the second half of 2024 over the freshly loaded fact."""
+    warehouse = new_warehouse(spark, root)
+    run_etl_into(spark, root, warehouse)
+    return reports.daily_transactions(warehouse.read("FactTransaction"),
+                                      HALF_YEAR_START, HALF_YEAR_END)
+
+
+def quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Write the built fact's orphan rows to a quarantine folder and return them."""
+    accounts = star.dim_account(read_source(spark, root, "bank_account")).select("AccountID")
+    _, orphans = split_orphans(_fact(spark, root), accounts)
+    path = new_work_dir(spark, "quarantine")
+    written = write_quarantine(orphans, path)
+    log.info("quarantined %d fact rows into %s", written, path)
+    return read_quarantine(spark, path)
+
+
+def fact_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stored transactions this load will change, with old and new values."""
+    accounts = star.dim_account(read_source(spark, root, "bank_account")).select("AccountID")
+    loadable, _ = split_orphans(_fact(spark, root), accounts)
+    return changed_rows(read_source(spark, root, "wh_transaction"), loadable)
+
+
+def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the database extract into a copy-free warehouse fact and read it back."""
+    warehouse = new_warehouse(spark, root)
+    source = distinct_db_rows(read_source(spark, root, "txn_db"))
+    upsert_table(warehouse, "FactTransaction", source)
+    return warehouse.read("FactTransaction")
+
+
+def sink_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Write the branch dimension to a staging table twice; the second replaces the first."""
+    staging = VersionedTables(spark, new_work_dir(spark, "staging"))
+    dim = star.dim_branch(read_source(spark, root, "bank_branch"))
+    staging.replace("DimBranch", dim)
+    return staging.replace("DimBranch", dim)
+
+
+def reports_from_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Register both SQL report functions (twice) and call the daily one for Q1 2024."""
+    customer, account, wh = _read(spark, root, "bank_customer", "bank_account",
+                                  "wh_transaction")
+    register_warehouse_views(wh, star.dim_account(account), reports.customer_names(customer))
+    register_report_functions(spark)
+    register_report_functions(spark)
+    return call_daily_transaction(spark, QUARTER_START, QUARTER_END)

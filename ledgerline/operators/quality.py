@@ -189,14 +189,16 @@ def _orphan_row_count(rows: DataFrame, column: str, parent_keys: DataFrame) -> D
 
 
 def constraint_violations(tables: dict[str, DataFrame],
-                          parents: dict[str, DataFrame] | None = None) -> DataFrame:
+                          parents: dict[str, DataFrame] | None = None,
+                          include_keys: bool = True) -> DataFrame:
     """Everything the warehouse definitions forbid, counted per constraint.
 
     ``tables`` maps warehouse names to the frames about to be written;
     ``parents`` optionally maps a parent table name to extra stored key
     values (one column) that references may also point to. Rows:
     primary_key, foreign_key, not_null, max_length and numeric_range counts,
-    zero counts included.
+    zero counts included. ``include_keys=False`` leaves out the key checks
+    when they already ran (they cost a grouping per table).
     """
     contracts: list[TableContract] = [DIM_BRANCH, DIM_CUSTOMER, DIM_ACCOUNT, FACT_TRANSACTION]
     parts = []
@@ -204,11 +206,12 @@ def constraint_violations(tables: dict[str, DataFrame],
         if c.name not in tables:
             continue
         df = tables[c.name]
-        keyed = key_and_null_counts(df, c.key).select(
-            F.lit(c.name).alias("table_name"), F.lit("primary_key").alias("constraint_name"),
-            F.lit(c.key).alias("column_name"),
-            (F.col("null_keys") + F.col("duplicate_rows")).alias("violations"))
-        parts.append(keyed)
+        if include_keys:
+            parts.append(key_and_null_counts(df, c.key).select(
+                F.lit(c.name).alias("table_name"),
+                F.lit("primary_key").alias("constraint_name"),
+                F.lit(c.key).alias("column_name"),
+                (F.col("null_keys") + F.col("duplicate_rows")).alias("violations")))
         col_checks = (
             [("not_null", col, F.col(col).isNull()) for col in c.not_null]
             + [("max_length", col, F.length(F.col(col)) > n) for col, n in c.max_length.items()]
