@@ -54,6 +54,9 @@ def raise_missing_columns(tables: dict[str, tuple[DataFrame, Sequence[str]]]) ->
 def key_and_null_counts(df: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
     """One row: null keys, rows beyond the first per key, nulls per column.
 
+    ``duplicate_rows`` treats all null keys as one value;
+    ``duplicate_non_null_rows`` counts repeats of non-null keys only.
+
     The table is grouped by its key once; the per-key partial counts are
     combined map-side, so the pass costs one shuffle of at most one row per
     key and task.
@@ -65,6 +68,8 @@ def key_and_null_counts(df: DataFrame, key: str, columns: Sequence[str] = ()) ->
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0))
         .cast("long").alias("null_keys"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
+        F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("_n") - 1)), F.lit(0))
+        .cast("long").alias("duplicate_non_null_rows"),
         *[F.coalesce(F.sum(f"_null_{i}"), F.lit(0)).cast("long").alias(f"null_{i}")
           for i in range(len(columns))])
 
@@ -211,7 +216,7 @@ def constraint_violations(tables: dict[str, DataFrame],
                 F.lit(c.name).alias("table_name"),
                 F.lit("primary_key").alias("constraint_name"),
                 F.lit(c.key).alias("column_name"),
-                (F.col("null_keys") + F.col("duplicate_rows")).alias("violations")))
+                (F.col("null_keys") + F.col("duplicate_non_null_rows")).alias("violations")))
         col_checks = (
             [("not_null", col, F.col(col).isNull()) for col in c.not_null]
             + [("max_length", col, F.length(F.col(col)) > n) for col, n in c.max_length.items()]
