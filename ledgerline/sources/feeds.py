@@ -151,3 +151,40 @@ def union_feeds(db: DataFrame, csv: DataFrame, sheet: DataFrame,
     return (shaped(db, FEED_RANK["txn_db"], F.lit(None))
             .unionByName(shaped(csv, FEED_RANK["txn_csv"], F.col("line_no")))
             .unionByName(shaped(sheet, FEED_RANK["txn_sheet"], F.col("row_no"))))
+
+
+# Columns each feed's files must carry (positions may be derived).
+FEED_FILE_COLUMNS = ["transaction_id", "account_id", "transaction_date", "amount",
+                     "transaction_type", "branch_id"]
+
+
+def read_csv_feed(spark, path) -> DataFrame:
+    """The CSV feed read from CSV files and typed, every line kept.
+
+    Files are read with a header and every field as text, bound by header
+    name; ``line_no`` is taken from the files or derived from their order.
+    Output: line_no, the six feed columns typed, ``date_invalid`` and
+    ``amount_invalid``.
+    """
+    from .csv_feed import read_csv_text
+    raw = read_csv_text(spark, path, FEED_FILE_COLUMNS, position="line_no")
+    return type_csv_feed(raw).drop("date_missing", "amount_missing")
+
+
+def read_sheet_feed(spark, path) -> DataFrame:
+    """The spreadsheet feed decoded from many workbooks (first sheet each) and typed.
+
+    Output: row_no, the six feed columns typed and ``date_invalid``.
+    """
+    from .workbook import decode_workbooks
+    raw = decode_workbooks(spark, path, FEED_FILE_COLUMNS)
+    return type_sheet_feed(raw).drop("amount_invalid", "date_missing", "amount_missing")
+
+
+def read_db_feed(spark, url: str, table: str, num_partitions: int,
+                 properties: dict[str, str] | None = None) -> DataFrame:
+    """The database extract read over JDBC in parallel key ranges, in the feed layout."""
+    from .jdbc import read_table_in_ranges
+    raw = read_table_in_ranges(spark, url, table, "TransactionID", num_partitions, properties,
+                               options={"preferTimestampNTZ": "true"})
+    return conform_db_feed(raw)
