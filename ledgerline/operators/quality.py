@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT_TRANSACTION, TableContract
@@ -51,27 +51,54 @@ def raise_missing_columns(tables: dict[str, tuple[DataFrame, Sequence[str]]]) ->
         raise ValidationError(f"Missing required columns: {missing}")
 
 
-def key_and_null_counts(df: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
-    """One row: null keys, rows beyond the first per key, nulls per column.
-
-    ``duplicate_rows`` treats all null keys as one value;
-    ``duplicate_non_null_rows`` counts repeats of non-null keys only.
+def table_profile(df: DataFrame, key: str,
+                  conditions: dict[str, Column] | None = None) -> DataFrame:
+    """One row of counts from a single grouping of ``df`` by its key.
 
-    The table is grouped by its key once; the per-key partial counts are
-    combined map-side, so the pass costs one shuffle of at most one row per
-    key and task.
+    ``rows``, ``null_keys``, ``duplicate_rows`` (repeats, all null keys as
+    one value), ``duplicate_non_null_rows`` (repeats of non-null keys) and,
+    for each named row condition, the number of rows meeting it. Counts are
+    combined per key map-side, so the shuffle carries at most one row per key
+    and task however the rows are skewed.
     """
+    conditions = conditions or {}
+    names = list(conditions)
     per_key = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)])
+        *[F.count_if(F.coalesce(conditions[n], F.lit(False))).alias(f"_c{i}")
+          for i, n in enumerate(names)])
     return per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0))
         .cast("long").alias("null_keys"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
         F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("_n") - 1)), F.lit(0))
         .cast("long").alias("duplicate_non_null_rows"),
-        *[F.coalesce(F.sum(f"_null_{i}"), F.lit(0)).cast("long").alias(f"null_{i}")
-          for i in range(len(columns))])
+        *[F.coalesce(F.sum(f"_c{i}"), F.lit(0)).cast("long").alias(n)
+          for i, n in enumerate(names)])
+
+
+def key_and_null_counts(df: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Key counts plus ``null_<i>``, the nulls of each listed column (see ``table_profile``)."""
+    return table_profile(df, key, {f"null_{i}": F.col(c).isNull()
+                                   for i, c in enumerate(columns)})
+
+
+def column_conditions(contract: TableContract) -> dict[str, tuple[str, str, Column]]:
+    """Per-row violations a table definition forbids besides its keys and references.
+
+    Maps a condition name to (constraint, column, condition).
+    """
+    out: dict[str, tuple[str, str, Column]] = {}
+    for col in contract.not_null:
+        out[f"not_null__{col}"] = ("not_null", col, F.col(col).isNull())
+    for col, n in contract.max_length.items():
+        out[f"max_length__{col}"] = ("max_length", col, F.length(F.col(col)) > n)
+    for col in contract.decimal_columns:
+        out[f"numeric_range__{col}"] = (
+            "numeric_range", col,
+            F.abs(F.col(col).cast("decimal(38,2)")) >= F.lit(10 ** 16).cast("decimal(38,2)"))
+    return out
 
 
 def table_check_report(df: DataFrame, required: Sequence[str], key: str,
@@ -184,7 +211,7 @@ def foreign_key_violations(fact: DataFrame, accounts: DataFrame,
                                    F.col("BranchID").alias("missing_value"))))
 
 
-def _orphan_row_count(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+def orphan_row_count(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Rows whose non-null ``column`` has no parent, pre-aggregated per value."""
     per_value = (rows.where(F.col(column).isNotNull()).groupBy(column)
                  .agg(F.count(F.lit(1)).alias("_n")))
@@ -237,7 +264,7 @@ def constraint_violations(tables: dict[str, DataFrame],
             keys = tables[parent].select(parent_key)
             if parents and parent in parents:
                 keys = keys.unionByName(parents[parent].toDF(parent_key))
-            parts.append(_orphan_row_count(df, col, keys).select(
+            parts.append(orphan_row_count(df, col, keys).select(
                 F.lit(c.name).alias("table_name"), F.lit("foreign_key").alias("constraint_name"),
                 F.lit(col).alias("column_name"), "violations"))
     return _union_all(parts)
