@@ -229,6 +229,22 @@ def invalid_feed_dates(spark: SparkSession, root: str) -> DataFrame:
     return feed_audit.invalid_feed_dates(csv, sheet)
 
 
+def late_resends(spark: SparkSession, root: str) -> DataFrame:
+    """Late feed rows (before the second half of 2024) per feed and month, and re-sends."""
+    stored = read_source(spark, root, "wh_transaction")
+    return feed_audit.late_resends(_stacked(spark, root), stored, HALF_YEAR_START)
+
+
+def table_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Row and column counts of the eight raw sources and the four built tables."""
+    raw = source_shapes(spark, _extract_sources(spark, root)).select(
+        F.lit("source").alias("Kind"), F.col("Source").alias("TableName"), "TotalRows",
+        "TotalColumns")
+    built = star.table_sizes(_star(spark, root)).select(
+        F.lit("built").alias("Kind"), "TableName", "TotalRows", "TotalColumns")
+    return raw.unionByName(built)
+
+
 def feed_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     accounts = read_source(spark, root, "bank_account")
     return feed_audit.feed_quality_summary(_stacked(spark, root), accounts)
@@ -357,6 +373,13 @@ def daily_transactions_by_type(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_transactions_by_type(read_source(spark, root, "wh_transaction"))
 
 
+def customer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts, active accounts and stored transactions per customer."""
+    customer, account, wh = _read(spark, root, "bank_customer", "bank_account",
+                                  "wh_transaction")
+    return reports.customer_activity(customer, account, wh)
+
+
 def top_accounts_by_volume(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_accounts_by_volume(read_source(spark, root, "wh_transaction"), 20)
 

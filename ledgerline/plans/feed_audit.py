@@ -91,3 +91,32 @@ def feed_quality_summary(stacked: DataFrame, accounts: DataFrame) -> DataFrame:
         F.coalesce("OrphanRows", F.lit(0)).cast("long").alias("OrphanRows"),
         (F.col("TotalRows") - F.coalesce("_winners", F.lit(0))).cast("long").alias("LosingRows"),
     )
+
+
+def late_resends(stacked: DataFrame, stored: DataFrame, period_start) -> DataFrame:
+    """Late feed rows per feed and month, and how many re-send stored transactions.
+
+    A row is late when its parsed date is before ``period_start``. Per feed
+    (``Source``) and month of the row's date: ``LateRows``; ``ResentRows``,
+    late rows whose id is already stored; ``ChangedAmount`` and
+    ``ChangedDate``, re-sent rows whose amount or date differs from the
+    stored row (nulls compare equal). Stored ids are unique, so the join
+    never multiplies rows.
+    """
+    late = stacked.where(F.col("transaction_date") < F.lit(period_start).cast("date"))
+    old = stored.select(F.col("TransactionID").alias("transaction_id"),
+                        F.col("Amount").alias("_old_amount"),
+                        F.col("TransactionDate").alias("_old_date"),
+                        F.lit(True).alias("_stored"))
+    joined = late.join(old, "transaction_id", "left")
+    resent = F.coalesce(F.col("_stored"), F.lit(False))
+    names = F.create_map(*[x for rank, name in sorted(FEED_NAMES.items())
+                           for x in (F.lit(rank), F.lit(name))])
+    return (joined.groupBy(names[F.col("source_rank")].alias("Source"),
+                           F.trunc("transaction_date", "month").alias("Month"))
+            .agg(F.count(F.lit(1)).alias("LateRows"),
+                 F.count_if(resent).alias("ResentRows"),
+                 F.count_if(resent & ~F.col("amount").eqNullSafe(F.col("_old_amount")))
+                 .alias("ChangedAmount"),
+                 F.count_if(resent & ~F.col("transaction_date").eqNullSafe(F.col("_old_date")))
+                 .alias("ChangedDate")))

@@ -203,3 +203,33 @@ def top_accounts_by_volume(fact: DataFrame, n: int = 20) -> DataFrame:
                                               F.col("AccountID").asc()))
     return top.select(rank.cast("int").alias("Rank"), "AccountID", "TotalTransactions",
                       "TotalAmount")
+
+
+def customer_activity(customers: DataFrame, accounts: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per customer: accounts held, active accounts, stored transactions and their total.
+
+    Ownership comes from the account table. Transactions are aggregated per
+    account first (map-side partial aggregation, so a hot account is one row
+    per task), then rolled up per owner; every customer is kept, with zero
+    counts when idle.
+    """
+    if "AccountID" not in accounts.columns:
+        from .star import dim_account
+        accounts = dim_account(accounts)
+    per_account = (fact.where(F.col("AccountID").isNotNull()).groupBy("AccountID")
+                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("Amount").alias("_amount"),
+                        F.max("TransactionDate").alias("_last")))
+    owned = (accounts.where(F.col("CustomerID").isNotNull())
+             .join(per_account, "AccountID", "left")
+             .groupBy("CustomerID")
+             .agg(F.count(F.lit(1)).alias("Accounts"),
+                  F.count_if(is_active(F.col("Status"))).alias("ActiveAccounts"),
+                  F.coalesce(F.sum("_n"), F.lit(0)).alias("Transactions"),
+                  F.sum("_amount").cast(TOTAL).alias("GrossAmount"),
+                  F.max("_last").alias("LastTransactionDate")))
+    return (customer_names(customers).join(owned, "CustomerID", "left")
+            .select("CustomerID", "CustomerName",
+                    F.coalesce("Accounts", F.lit(0)).cast("long").alias("Accounts"),
+                    F.coalesce("ActiveAccounts", F.lit(0)).cast("long").alias("ActiveAccounts"),
+                    F.coalesce("Transactions", F.lit(0)).cast("long").alias("Transactions"),
+                    "GrossAmount", "LastTransactionDate"))

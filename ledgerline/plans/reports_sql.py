@@ -100,3 +100,21 @@ WITH per_account AS (
 SELECT CAST(row_number() OVER (ORDER BY TotalTransactions DESC, AccountID) AS INTEGER) AS Rank,
        AccountID, TotalTransactions, TotalAmount
 FROM per_account ORDER BY TotalTransactions DESC, AccountID LIMIT 20"""
+
+CUSTOMER_ACTIVITY_SQL = """
+WITH per_account AS (
+  SELECT AccountID, count(*) AS n, sum(Amount) AS amount, max(TransactionDate) AS last
+  FROM wh_transaction WHERE AccountID IS NOT NULL GROUP BY AccountID
+),
+owned AS (
+  SELECT a.customer_id, count(*) AS accounts,
+         count(*) FILTER (WHERE upper(rtrim(a.status)) = 'ACTIVE') AS active,
+         coalesce(sum(p.n), 0) AS n, sum(p.amount) AS amount, max(p.last) AS last
+  FROM bank_account a LEFT JOIN per_account p ON p.AccountID = a.account_id
+  WHERE a.customer_id IS NOT NULL GROUP BY a.customer_id
+)
+SELECT c.customer_id AS CustomerID, replace(upper(c.customer_name), 'ẞ', 'SS') AS CustomerName,
+       coalesce(o.accounts, 0) AS Accounts, coalesce(o.active, 0) AS ActiveAccounts,
+       coalesce(o.n, 0) AS Transactions, CAST(o.amount AS DECIMAL(38,2)) AS GrossAmount,
+       o.last AS LastTransactionDate
+FROM bank_customer c LEFT JOIN owned o ON o.customer_id = c.customer_id"""

@@ -285,3 +285,32 @@ FROM txn_csv c JOIN typed_csv t ON c.line_no = t.line_no WHERE t.date_invalid
 UNION ALL
 SELECT 'txn_sheet', s.row_no, s.transaction_id, s.transaction_date
 FROM txn_sheet s JOIN typed_sheet t ON s.row_no = t.row_no WHERE t.date_invalid"""
+
+TABLE_SHAPES_SQL = "WITH " + FACT_CTE + """
+SELECT 'source' AS Kind, 'bank_state' AS TableName, count(*) AS TotalRows, 2 AS TotalColumns
+FROM bank_state
+UNION ALL SELECT 'source', 'bank_city', count(*), 3 FROM bank_city
+UNION ALL SELECT 'source', 'bank_customer', count(*), 7 FROM bank_customer
+UNION ALL SELECT 'source', 'bank_account', count(*), 6 FROM bank_account
+UNION ALL SELECT 'source', 'bank_branch', count(*), 3 FROM bank_branch
+UNION ALL SELECT 'source', 'txn_db', count(*), 6 FROM txn_db
+UNION ALL SELECT 'source', 'txn_csv', count(*), 7 FROM txn_csv
+UNION ALL SELECT 'source', 'txn_sheet', count(*), 7 FROM txn_sheet
+UNION ALL SELECT 'built', 'DimCustomer', count(*), 8 FROM bank_customer
+UNION ALL SELECT 'built', 'DimAccount', count(*), 6 FROM bank_account
+UNION ALL SELECT 'built', 'DimBranch', count(*), 3 FROM bank_branch
+UNION ALL SELECT 'built', 'FactTransaction', count(*), 7 FROM fact"""
+
+LATE_RESENDS_SQL = "WITH " + STACKED_FEEDS_CTE + """
+SELECT CASE s.source_rank WHEN 0 THEN 'txn_db' WHEN 1 THEN 'txn_csv' ELSE 'txn_sheet' END
+         AS Source,
+       CAST(date_trunc('month', s.transaction_date) AS DATE) AS Month,
+       count(*) AS LateRows,
+       count(w.TransactionID) AS ResentRows,
+       count(*) FILTER (WHERE w.TransactionID IS NOT NULL
+                        AND s.amount IS DISTINCT FROM w.Amount) AS ChangedAmount,
+       count(*) FILTER (WHERE w.TransactionID IS NOT NULL
+                        AND s.transaction_date IS DISTINCT FROM w.TransactionDate) AS ChangedDate
+FROM stacked s LEFT JOIN wh_transaction w ON s.transaction_id = w.TransactionID
+WHERE s.transaction_date < DATE '2024-07-01'
+GROUP BY 1, 2"""

@@ -30,6 +30,9 @@ CASES = [
     ("invalid_feed_dates", jobs.invalid_feed_dates, star_sql.INVALID_FEED_DATES_SQL),
     ("feed_quality_summary", jobs.feed_quality_summary, audits_sql.FEED_QUALITY_SUMMARY_SQL),
     ("fact_changes", jobs.fact_changes, star_sql.FACT_CHANGES_SQL),
+    ("late_resends", jobs.late_resends, star_sql.LATE_RESENDS_SQL),
+    ("table_shapes", jobs.table_shapes, star_sql.TABLE_SHAPES_SQL),
+    ("customer_activity", jobs.customer_activity, reports_sql.CUSTOMER_ACTIVITY_SQL),
     ("table_row_counts", jobs.table_row_counts, audits_sql.TABLE_ROW_COUNTS_SQL),
     ("duplicate_keys", jobs.duplicate_keys, audits_sql.DUPLICATE_KEYS_SQL),
     ("warehouse_audit", jobs.warehouse_audit, audits_sql.WAREHOUSE_AUDIT_SQL),
