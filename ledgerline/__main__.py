@@ -18,10 +18,10 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from . import jobs
-from .plans import reports
-from .plans.warehouse import Warehouse, load_report
-from .session import build_session
+from ledgerline import jobs
+from ledgerline.plans import reports
+from ledgerline.plans.warehouse import Warehouse, load_report
+from ledgerline.session import build_session
 
 
 def job_names() -> list[str]:
