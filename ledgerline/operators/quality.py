@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schema import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT_TRANSACTION, TableContract
+from ..schema import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT_TRANSACTION, TableDefinition
 from .joins import missing_parent_values
 
 
@@ -84,17 +84,17 @@ def key_and_null_counts(df: DataFrame, key: str, columns: Sequence[str] = ()) ->
                                    for i, c in enumerate(columns)})
 
 
-def column_conditions(contract: TableContract) -> dict[str, tuple[str, str, Column]]:
+def column_conditions(definition: TableDefinition) -> dict[str, tuple[str, str, Column]]:
     """Per-row violations a table definition forbids besides its keys and references.
 
     Maps a condition name to (constraint, column, condition).
     """
     out: dict[str, tuple[str, str, Column]] = {}
-    for col in contract.not_null:
+    for col in definition.not_null:
         out[f"not_null__{col}"] = ("not_null", col, F.col(col).isNull())
-    for col, n in contract.max_length.items():
+    for col, n in definition.max_length.items():
         out[f"max_length__{col}"] = ("max_length", col, F.length(F.col(col)) > n)
-    for col in contract.decimal_columns:
+    for col in definition.decimal_columns:
         out[f"numeric_range__{col}"] = (
             "numeric_range", col,
             F.abs(F.col(col).cast("decimal(38,2)")) >= F.lit(10 ** 16).cast("decimal(38,2)"))
@@ -232,9 +232,9 @@ def constraint_violations(tables: dict[str, DataFrame],
     zero counts included. ``include_keys=False`` leaves out the key checks
     when they already ran (they cost a grouping per table).
     """
-    contracts: list[TableContract] = [DIM_BRANCH, DIM_CUSTOMER, DIM_ACCOUNT, FACT_TRANSACTION]
+    definitions: list[TableDefinition] = [DIM_BRANCH, DIM_CUSTOMER, DIM_ACCOUNT, FACT_TRANSACTION]
     parts = []
-    for c in contracts:
+    for c in definitions:
         if c.name not in tables:
             continue
         df = tables[c.name]

@@ -1,4 +1,4 @@
-"""Declared schemas of the raw sources and contracts of the warehouse tables."""
+"""Declared schemas of the raw sources and definitions of the warehouse tables."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ RAW_SOURCES = MASTER_TABLES + FEED_TABLES
 
 
 @dataclass(frozen=True)
-class TableContract:
+class TableDefinition:
     """What the warehouse definition of one table enforces."""
 
     name: str
@@ -75,7 +75,7 @@ class TableContract:
 
 # Warehouse definitions: keys, references, mandatory names, text lengths
 # (VARCHAR sizes) and money columns stored as DECIMAL(18,2).
-DIM_BRANCH = TableContract(
+DIM_BRANCH = TableDefinition(
     name="DimBranch",
     schema=_schema(("BranchID", BIGINT), ("BranchName", STRING), ("BranchAddress", STRING)),
     key="BranchID",
@@ -84,7 +84,7 @@ DIM_BRANCH = TableContract(
     max_length={"BranchName": 255, "BranchAddress": 500},
 )
 
-DIM_CUSTOMER = TableContract(
+DIM_CUSTOMER = TableDefinition(
     name="DimCustomer",
     schema=_schema(
         ("CustomerID", BIGINT), ("CustomerName", STRING), ("Address", STRING),
@@ -98,7 +98,7 @@ DIM_CUSTOMER = TableContract(
                 "Gender": 50, "Email": 255},
 )
 
-DIM_ACCOUNT = TableContract(
+DIM_ACCOUNT = TableDefinition(
     name="DimAccount",
     schema=_schema(
         ("AccountID", BIGINT), ("CustomerID", BIGINT), ("AccountType", STRING),
@@ -110,7 +110,7 @@ DIM_ACCOUNT = TableContract(
     foreign_keys={"CustomerID": ("DimCustomer", "CustomerID")},
 )
 
-FACT_TRANSACTION = TableContract(
+FACT_TRANSACTION = TableDefinition(
     name="FactTransaction",
     schema=_schema(
         ("TransactionID", BIGINT), ("AccountID", BIGINT), ("CustomerID", BIGINT),
@@ -125,7 +125,7 @@ FACT_TRANSACTION = TableContract(
                   "BranchID": ("DimBranch", "BranchID")},
 )
 
-WAREHOUSE_TABLES: dict[str, TableContract] = {
+WAREHOUSE_TABLES: dict[str, TableDefinition] = {
     c.name: c for c in (DIM_BRANCH, DIM_CUSTOMER, DIM_ACCOUNT, FACT_TRANSACTION)
 }
 
