@@ -3,7 +3,9 @@
 Which row is "first" is always stated by order columns, never left to the
 storage order of a shuffle, so the result does not depend on how the input
 is split. Spark plans ``row_number() == 1`` with a group limit applied on
-both sides of the shuffle, so only candidate rows cross the network.
+both sides of the shuffle: each map task keeps only its best row per key
+before anything crosses the network, so a key repeated millions of times
+(a feed re-sending copies) reaches its reducer as one row per map task.
 """
 
 from __future__ import annotations

@@ -1,0 +1,22 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that arrived in fewer partitions than the cluster has cores.
+
+    A feed delivered as a few large files that cannot be split (one Parquet
+    row group, a compressed CSV) is read by a few tasks; the text parsing
+    that follows would then use only those cores. Such input is spread
+    round-robin first. Input that already has enough partitions, the normal
+    case at scale, is left as it is, so no shuffle is added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # not a batch plan with a known partition count
+        return df
+    return df.repartition(target) if current < target else df

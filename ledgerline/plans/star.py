@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.text import upper_text
 from ..operators.dedup import dedup_by_priority, dedup_lookup
 from ..operators.joins import attach_owner, join_hierarchy
+from ..operators.partitioning import spread_thin_input
 from ..schema import (DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT_BUILD_COLUMNS,
                       FACT_TRANSACTION)
 from ..sources.feeds import conform_db_feed, type_csv_feed, type_sheet_feed, union_feeds
@@ -79,30 +80,24 @@ def dim_branch(branches: DataFrame) -> DataFrame:
     return branches.select(*[F.col(src).alias(dst) for src, dst in BRANCH_RENAMES.items()])
 
 
-def stack_feeds(txn_db: DataFrame, txn_csv: DataFrame, txn_sheet: DataFrame,
-                partitions: int | None = None) -> DataFrame:
+def stack_feeds(txn_db: DataFrame, txn_csv: DataFrame, txn_sheet: DataFrame) -> DataFrame:
     """The three raw feeds typed and stacked (every row, with parse flags).
 
-    Each raw feed is first hash-partitioned by its transaction id into the
-    same number of partitions. That is the distribution the de-duplication
-    needs, and a union of identically partitioned inputs keeps it, so the
-    merge costs exactly one shuffle per feed; the text parsing then runs
-    after the shuffle, spread over all partitions, however few files a feed
-    arrived in.
+    Typing is a projection in the scan tasks. A feed that arrived in fewer
+    partitions than there are cores is spread first, so parsing uses them
+    all; the merge's one shuffle comes after, in the de-duplication window.
     """
-    n = partitions or int(txn_db.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return union_feeds(
-        conform_db_feed(txn_db.repartition(n, F.col("TransactionID"))),
-        type_csv_feed(txn_csv.repartition(n, F.col("transaction_id"))),
-        type_sheet_feed(txn_sheet.repartition(n, F.col("transaction_id"))))
+    return union_feeds(conform_db_feed(spread_thin_input(txn_db)),
+                       type_csv_feed(spread_thin_input(txn_csv)),
+                       type_sheet_feed(spread_thin_input(txn_sheet)))
 
 
 def guard_feed_values(stacked: DataFrame) -> DataFrame:
     """Fail the job on a feed date that does not parse, in any row.
 
-    The check is part of the projection that every row passes on its way
-    into the de-duplication window, losers included, so it costs no extra
-    pass over the feeds.
+    The check is part of the projection that every row passes before the
+    de-duplication shuffle, losers included, so it costs no extra pass over
+    the feeds.
     """
     message = F.concat(
         F.lit("unreadable transaction date in feed rank "), F.col("source_rank").cast("string"),

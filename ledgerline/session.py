@@ -41,11 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write intermediate tables, checkpoints and scratch warehouses under
     it, so that they survive the loss of an executor. When the setting is
-    absent (a local test session), a folder under the system temp directory
-    is configured once and recorded in the session.
+    absent in a local session (tests, a laptop), a folder under the system
+    temp directory is configured once and recorded in the session; on a
+    cluster the setting is required, since a machine-local folder is not
+    visible to the other nodes.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder all nodes share")
         import tempfile
 
         conf_dir = tempfile.mkdtemp(prefix="ledgerline-")

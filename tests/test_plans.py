@@ -36,3 +36,8 @@ def test_scans_read_only_needed_columns(spark, tables):
     plan = _plan(jobs.agg_signed_sum(spark, tables))
     assert ("ReadSchema: struct<AccountID:bigint,Amount:decimal(18,2),"
             "TransactionType:string>") in plan
+
+
+def test_repeated_ids_collapse_before_the_shuffle(spark, tables):
+    plan = _plan(jobs.fact_transaction(spark, tables))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
