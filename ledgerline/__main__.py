@@ -56,6 +56,7 @@ def main(argv: list[str] | None = None) -> None:
         if not warehouse.store.exists("FactTransaction"):
             warehouse.start_from("FactTransaction",
                                  jobs.table_path(args.tables, "wh_transaction"))
+        warehouse.create_tables()
         results = jobs.run_etl_into(spark, args.tables, warehouse)
         if args.job == "run_etl":
             result = warehouse.read("FactTransaction")

@@ -46,3 +46,54 @@ def test_dedup_is_a_stable_choice(spark, rows, parts):
     got = sorted(tuple(r) for r in dedup_by_priority(df).select(
         "source_rank", "position", "transaction_id", "value").collect())
     assert got == _brute_force(unique)
+
+
+UPSERT_ROW = st.tuples(st.integers(1, 8), st.one_of(st.none(), st.text("ab", max_size=2)),
+                       st.one_of(st.none(), st.integers(0, 3)))
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(stored=st.lists(UPSERT_ROW, max_size=6, unique_by=lambda r: r[0]),
+       incoming=st.lists(UPSERT_ROW, max_size=6, unique_by=lambda r: r[0]))
+def test_upsert_twice_equals_once_and_follows_the_rules(spark, stored, incoming):
+    from ledgerline.operators.upsert import upsert_frames
+    schema = "k long, name string, n int"
+    target = spark.createDataFrame(stored, schema)
+    source = spark.createDataFrame(incoming, schema)
+    once = upsert_frames(target, source, "k").drop("_change")
+    twice = upsert_frames(once, source, "k").drop("_change")
+    got = sorted(tuple(r) for r in once.collect())
+    assert got == sorted(tuple(r) for r in twice.collect())
+    expected = {r[0]: r for r in stored}
+    expected.update({r[0]: r for r in incoming})
+    assert got == sorted(expected.values())
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(1, 40), st.one_of(st.none(), st.integers(1, 6)),
+                               st.integers(1, 4), st.integers(0, 900)),
+                     max_size=25, unique_by=lambda r: r[0]),
+       known=st.sets(st.integers(1, 6), max_size=6))
+def test_split_and_daily_totals_are_whole(spark, rows, known):
+    import datetime as dt
+
+    from ledgerline.plans.reports import daily_transactions
+    from ledgerline.plans.warehouse import split_orphans
+    fact = spark.createDataFrame(
+        [(t, a, None, 1, dt.date(2024, 1, d), None if c == 0 else c, "Deposit")
+         for t, a, d, c in rows],
+        "TransactionID long, AccountID long, CustomerID long, BranchID long, "
+        "TransactionDate date, Amount long, TransactionType string")
+    accounts = spark.createDataFrame([(k,) for k in sorted(known)], "AccountID long")
+    loadable, orphans = split_orphans(fact, accounts)
+    kept = {r["TransactionID"] for r in loadable.collect()}
+    set_aside = {r["TransactionID"] for r in orphans.collect()}
+    with_account = {t for t, a, _, _ in rows if a is not None}
+    assert kept | set_aside == with_account and not kept & set_aside
+    totals = daily_transactions(fact, "2024-01-01", "2024-01-31").collect()
+    assert sum(r["TotalTransactions"] for r in totals) == len(rows)
+    amounts = [c for _, _, _, c in rows if c != 0]
+    total_amount = sum(r["TotalAmount"] or 0 for r in totals)
+    assert total_amount == sum(amounts)

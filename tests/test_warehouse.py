@@ -133,3 +133,30 @@ def test_restart_after_stop_matches_one_run(spark, workdir, step, table):
         key = once.read(name).columns[0]
         assert _rows(stopped.read(name), key) == _rows(once.read(name), key)
     assert sorted(r["TransactionID"] for r in stopped.read_quarantine().collect()) == [5]
+
+
+def test_create_tables_only_when_absent(spark, workdir):
+    warehouse = Warehouse(spark, f"{workdir}/fresh")
+    assert warehouse.create_tables() == ["DimBranch", "DimCustomer", "DimAccount",
+                                         "FactTransaction"]
+    assert warehouse.read("DimCustomer").count() == 0
+    assert warehouse.read("FactTransaction").columns == [
+        "TransactionID", "AccountID", "CustomerID", "TransactionDate", "Amount",
+        "TransactionType", "BranchID"]
+    assert warehouse.create_tables() == []
+
+
+def test_stopped_load_leaves_unreachable_versions(spark, workdir):
+    src = edge_sources(spark)
+    warehouse = Warehouse(spark, f"{workdir}/left")
+
+    def hook(step, table):
+        if (step, table) == ("written", "FactTransaction"):
+            raise Stop()
+
+    with pytest.raises(Stop):
+        load_star_schema(warehouse, star.build_star_schema(src), on_step=hook)
+    leftovers = warehouse.leftovers()
+    assert all(len(leftovers[t]) == 1 for t in ["DimBranch", "DimCustomer", "DimAccount",
+                                                "FactTransaction"])
+    assert all(warehouse.store.current_version(t) is None for t in leftovers)
