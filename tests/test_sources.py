@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.schema import FACT_TRANSACTION, SOURCE_SCHEMAS
 from ledgerline.sources import jdbc
-from ledgerline.sources.csv_feed import read_csv_text
+from ledgerline.sources.csv_feed import CSV_READ_OPTIONS, read_csv_text
 from ledgerline.sources.feeds import read_csv_feed, read_sheet_feed
 from ledgerline.sources.tables import SourceError, read_source
 from ledgerline.sources.workbook import decode_workbooks, serial_to_datetime
@@ -64,8 +64,9 @@ def test_csv_positions_survive_split_files(spark, workdir):
     _write(f"{folder}/export.csv", header + body)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
+        scan = spark.read.options(**CSV_READ_OPTIONS).csv(folder)
+        assert scan.rdd.getNumPartitions() > 1
         df = read_csv_text(spark, folder, ["transaction_id"], position="line_no")
-        assert df.rdd.getNumPartitions() > 1
         bad = df.where(F.col("line_no") != F.col("transaction_id").cast("long")).count()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
