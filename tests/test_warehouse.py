@@ -160,3 +160,45 @@ def test_stopped_load_leaves_unreachable_versions(spark, workdir):
     assert all(len(leftovers[t]) == 1 for t in ["DimBranch", "DimCustomer", "DimAccount",
                                                 "FactTransaction"])
     assert all(warehouse.store.current_version(t) is None for t in leftovers)
+
+
+def test_fact_upsert_rewrites_only_touched_months(spark, workdir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerline.schema import FACT_TRANSACTION
+
+    warehouse = Warehouse(spark, f"{workdir}/months")
+
+    def fact(rows):
+        return spark.createDataFrame(
+            [(t, 100, 1, d, Decimal(a), "Deposit", 1) for t, d, a in rows],
+            FACT_TRANSACTION.schema)
+
+    def parts():
+        state = warehouse.store.current_state("FactTransaction")
+        return {p["months"][0]: p["path"] for p in state["parts"]}, state["rows"]
+
+    upsert_table(warehouse, "FactTransaction", fact([
+        (10, dt.date(2024, 1, 5), "1.00"), (11, dt.date(2024, 2, 5), "2.00"),
+        (12, dt.date(2024, 3, 5), "3.00")]))
+    first, rows = parts()
+    assert sorted(first) == ["2024-01-01", "2024-02-01", "2024-03-01"] and rows == 3
+
+    upsert_table(warehouse, "FactTransaction", fact([(11, dt.date(2024, 2, 6), "2.50")]))
+    second, rows = parts()
+    assert second["2024-01-01"] == first["2024-01-01"]
+    assert second["2024-03-01"] == first["2024-03-01"]
+    assert second["2024-02-01"] != first["2024-02-01"] and rows == 3
+
+    # A corrected date moves a row between months: both months are rewritten.
+    result = upsert_table(warehouse, "FactTransaction", fact([
+        (10, dt.date(2024, 3, 1), "1.00"), (13, dt.date(2024, 4, 1), "4.00")]))
+    third, rows = parts()
+    assert (result.inserted, result.updated, rows) == (1, 1, 4)
+    assert sorted(third) == ["2024-02-01", "2024-03-01", "2024-04-01"]
+    assert third["2024-02-01"] == second["2024-02-01"]
+    got = sorted((r["TransactionID"], r["TransactionDate"].isoformat(), str(r["Amount"]))
+                 for r in warehouse.read("FactTransaction").collect())
+    assert got == [(10, "2024-03-01", "1.00"), (11, "2024-02-06", "2.50"),
+                   (12, "2024-03-05", "3.00"), (13, "2024-04-01", "4.00")]
