@@ -63,8 +63,9 @@ def main(argv: list[str] | None = None) -> None:
         elif args.job == "load_warehouse":
             result = load_report(spark, results)
         else:
-            result = reports.daily_transactions(warehouse.read("FactTransaction"),
-                                                jobs.HALF_YEAR_START, jobs.HALF_YEAR_END)
+            fact = warehouse.read_dates("FactTransaction", jobs.HALF_YEAR_START,
+                                        jobs.HALF_YEAR_END)
+            result = reports.daily_transactions(fact, jobs.HALF_YEAR_START, jobs.HALF_YEAR_END)
     else:
         result = getattr(jobs, args.job)(spark, args.tables)
     if args.output:

@@ -421,8 +421,8 @@ def daily_transactions_after_load(spark: SparkSession, root: str) -> DataFrame:
     """The daily report for the second half of 2024 over the freshly loaded fact."""
     warehouse = new_warehouse(spark, root)
     run_etl_into(spark, root, warehouse)
-    return reports.daily_transactions(warehouse.read("FactTransaction"),
-                                      HALF_YEAR_START, HALF_YEAR_END)
+    fact = warehouse.read_dates("FactTransaction", HALF_YEAR_START, HALF_YEAR_END)
+    return reports.daily_transactions(fact, HALF_YEAR_START, HALF_YEAR_END)
 
 
 def quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:

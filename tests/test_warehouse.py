@@ -202,3 +202,19 @@ def test_fact_upsert_rewrites_only_touched_months(spark, workdir):
                  for r in warehouse.read("FactTransaction").collect())
     assert got == [(10, "2024-03-01", "1.00"), (11, "2024-02-06", "2.50"),
                    (12, "2024-03-05", "3.00"), (13, "2024-04-01", "4.00")]
+
+
+def test_date_range_reads_only_overlapping_months(spark, workdir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerline.schema import FACT_TRANSACTION
+
+    warehouse = Warehouse(spark, f"{workdir}/ranges")
+    upsert_table(warehouse, "FactTransaction", spark.createDataFrame(
+        [(t, 100, 1, dt.date(2024, m, 10), Decimal("1.00"), "Deposit", 1)
+         for t, m in [(1, 1), (2, 2), (3, 3), (4, 3)]], FACT_TRANSACTION.schema))
+    df = warehouse.read_dates("FactTransaction", dt.date(2024, 2, 1), dt.date(2024, 3, 9))
+    assert [r["TransactionID"] for r in df.collect()] == [2]
+    files = df.inputFiles()
+    assert files and all("_month=2024-02-01" in f or "_month=2024-03-01" in f for f in files)
