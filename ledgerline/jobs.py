@@ -380,6 +380,12 @@ def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_activity(customer, account, wh)
 
 
+def monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and month: credits, debits and the running closing balance."""
+    account, wh = _read(spark, root, "bank_account", "wh_transaction")
+    return reports.monthly_statement(account, wh)
+
+
 def top_accounts_by_volume(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_accounts_by_volume(read_source(spark, root, "wh_transaction"), 20)
 

@@ -233,3 +233,34 @@ def customer_activity(customers: DataFrame, accounts: DataFrame, fact: DataFrame
                     F.coalesce("ActiveAccounts", F.lit(0)).cast("long").alias("ActiveAccounts"),
                     F.coalesce("Transactions", F.lit(0)).cast("long").alias("Transactions"),
                     "GrossAmount", "LastTransactionDate"))
+
+
+def monthly_statement(accounts: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per account and month with stored transactions: credits, debits and closing balance.
+
+    Transactions are first summed per (account, month) with map-side partial
+    aggregation, so the running balance is a window over at most one row per
+    month of each account, however busy the account. The closing balance is
+    the opening balance plus all net movement up to and including the month
+    (null when the opening balance is null).
+    """
+    if "AccountID" not in accounts.columns:
+        from .star import dim_account
+        accounts = dim_account(accounts)
+    deposit = is_deposit(F.col("TransactionType"))
+    monthly = (fact.where(F.col("AccountID").isNotNull() & F.col("TransactionDate").isNotNull())
+               .groupBy("AccountID", F.trunc("TransactionDate", "month").alias("Month"))
+               .agg(F.count(F.lit(1)).alias("Transactions"),
+                    F.coalesce(F.sum(F.when(deposit, F.col("Amount"))), F.lit(0))
+                    .cast(TOTAL).alias("Credits"),
+                    F.coalesce(F.sum(F.when(~deposit, F.col("Amount"))), F.lit(0))
+                    .cast(TOTAL).alias("Debits")))
+    running = Window.partitionBy("AccountID").orderBy("Month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    opening = accounts.select("AccountID", "Balance")
+    return (monthly.join(opening, "AccountID", "left")
+            .withColumn("ClosingBalance",
+                        (F.col("Balance") + F.sum(F.col("Credits") - F.col("Debits"))
+                         .over(running)).cast(TOTAL))
+            .select("AccountID", "Month", "Transactions", "Credits", "Debits",
+                    "ClosingBalance"))

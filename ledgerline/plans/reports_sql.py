@@ -118,3 +118,23 @@ SELECT c.customer_id AS CustomerID, replace(upper(c.customer_name), 'ẞ', 'SS')
        coalesce(o.n, 0) AS Transactions, CAST(o.amount AS DECIMAL(38,2)) AS GrossAmount,
        o.last AS LastTransactionDate
 FROM bank_customer c LEFT JOIN owned o ON o.customer_id = c.customer_id"""
+
+MONTHLY_STATEMENT_SQL = """
+WITH monthly AS (
+  SELECT AccountID, CAST(date_trunc('month', TransactionDate) AS DATE) AS Month,
+         count(*) AS Transactions,
+         CAST(coalesce(sum(Amount) FILTER (WHERE upper(rtrim(TransactionType)) = 'DEPOSIT'), 0)
+              AS DECIMAL(38,2)) AS Credits,
+         CAST(coalesce(sum(Amount) FILTER (WHERE TransactionType IS NULL
+                                           OR upper(rtrim(TransactionType)) <> 'DEPOSIT'), 0)
+              AS DECIMAL(38,2)) AS Debits
+  FROM wh_transaction
+  WHERE AccountID IS NOT NULL AND TransactionDate IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT m.AccountID, m.Month, m.Transactions, m.Credits, m.Debits,
+       CAST(a.balance + sum(m.Credits - m.Debits) OVER (
+              PARTITION BY m.AccountID ORDER BY m.Month
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2))
+         AS ClosingBalance
+FROM monthly m LEFT JOIN bank_account a ON a.account_id = m.AccountID"""

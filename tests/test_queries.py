@@ -33,6 +33,7 @@ CASES = [
     ("late_resends", jobs.late_resends, star_sql.LATE_RESENDS_SQL),
     ("table_shapes", jobs.table_shapes, star_sql.TABLE_SHAPES_SQL),
     ("customer_activity", jobs.customer_activity, reports_sql.CUSTOMER_ACTIVITY_SQL),
+    ("monthly_statement", jobs.monthly_statement, reports_sql.MONTHLY_STATEMENT_SQL),
     ("table_row_counts", jobs.table_row_counts, audits_sql.TABLE_ROW_COUNTS_SQL),
     ("duplicate_keys", jobs.duplicate_keys, audits_sql.DUPLICATE_KEYS_SQL),
     ("warehouse_audit", jobs.warehouse_audit, audits_sql.WAREHOUSE_AUDIT_SQL),
