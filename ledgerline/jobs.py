@@ -253,57 +253,104 @@ def feed_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 
+def _settled(report: DataFrame, failed) -> DataFrame:
+    """Evaluate a small check report once; raise if ``failed(rows)`` names a failure.
+
+    The report is a handful of counts, so it is collected and handed back as
+    a DataFrame of the same rows.
+    """
+    rows = report.collect()
+    message = failed(rows)
+    if message:
+        raise quality.ValidationError(message)
+    return report.sparkSession.createDataFrame(rows, report.schema)
+
+
+def _first_nonzero(rows, label, count="violations"):
+    for r in rows:
+        if r[count] is not None and r[count] > 0:
+            return f"{label(r)} failed with {r[count]} violations"
+    return None
+
+
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns of the four built tables; fails naming every missing one."""
     from .schema import WAREHOUSE_TABLES
     built = _star(spark, root).tables()
-    return quality.required_columns_report(
+    report = quality.required_columns_report(
         spark, {name: (df, WAREHOUSE_TABLES[name].required) for name, df in built.items()})
+    return _settled(report, lambda rows: (
+        "missing required columns: " + ", ".join(
+            f"{r['table_name']}.{r['column_name']}" for r in rows if not r["present"])
+        if any(not r["present"] for r in rows) else None))
 
 
 def check_pk_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Null keys per built table; fails when any table has one."""
     from .schema import WAREHOUSE_TABLES
     built = _star(spark, root).tables()
-    return quality.pk_null_counts(
+    report = quality.pk_null_counts(
         {name: (df, WAREHOUSE_TABLES[name].key) for name, df in built.items()})
+    return _settled(report, lambda rows: _first_nonzero(
+        rows, lambda r: f"{r['table_name']}: null {r['key_column']}"))
 
 
 def check_pk_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated keys per built table and raw feed; fails on a built table's repeats."""
     from .schema import WAREHOUSE_TABLES
     built = _star(spark, root).tables()
     tables = {name: (df, WAREHOUSE_TABLES[name].key) for name, df in built.items()}
     db, csv, sheet = _read(spark, root, "txn_db", "txn_csv", "txn_sheet")
     tables.update({"txn_db": (db, "TransactionID"), "txn_csv": (csv, "transaction_id"),
                    "txn_sheet": (sheet, "transaction_id")})
-    return quality.pk_duplicate_counts(tables)
+    report = quality.pk_duplicate_counts(tables)
+    return _settled(report, lambda rows: _first_nonzero(
+        [r for r in rows if r["table_name"] in WAREHOUSE_TABLES],
+        lambda r: f"{r['table_name']}: repeated {r['key_column']}"))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls in mandatory columns; fails on the first column that has any."""
     account = star.dim_account(read_source(spark, root, "bank_account"))
     fact = _fact(spark, root)
-    return quality.not_null_counts(
+    report = quality.not_null_counts(
         [("DimAccount", account, "CustomerID")]
         + [("FactTransaction", fact, c) for c in quality.FACT_MANDATORY])
+    return _settled(report, lambda rows: _first_nonzero(
+        rows, lambda r: f"{r['table_name']}.{r['column_name']} not null"))
 
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Fact account and branch ids without a parent (a warning, never a failure)."""
     accounts, branches = _read(spark, root, "bank_account", "bank_branch")
     return quality.foreign_key_violations(_fact(spark, root), accounts, branches)
 
 
+def _table_checks(report: DataFrame, table: str, keep_ordinal: bool) -> DataFrame:
+    settled = _settled(report, lambda rows: _first_nonzero(
+        sorted(rows, key=lambda r: r["ordinal"]),
+        lambda r: f"{table}: check {r['check_name']}"
+                  + (f" {r['column_name']}" if r["column_name"] else "")))
+    return settled if keep_ordinal else settled.drop("ordinal")
+
+
 def check_dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_dim_customer(dim_customer(spark, root)).drop("ordinal")
+    return _table_checks(quality.check_dim_customer(dim_customer(spark, root)),
+                         "DimCustomer", False)
 
 
 def check_dim_account(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_dim_account(dim_account(spark, root)).drop("ordinal")
+    return _table_checks(quality.check_dim_account(dim_account(spark, root)),
+                         "DimAccount", False)
 
 
 def check_dim_branch(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_dim_branch(dim_branch(spark, root)).drop("ordinal")
+    return _table_checks(quality.check_dim_branch(dim_branch(spark, root)), "DimBranch", False)
 
 
 def check_fact_transaction(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_fact_transaction(_fact(spark, root))
+    return _table_checks(quality.check_fact_transaction(_fact(spark, root)),
+                         "FactTransaction", True)
 
 
 def check_table_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -100,3 +100,18 @@ def test_top_accounts_ranks(spark, tables):
     assert [r["Rank"] for r in rows] == list(range(1, len(rows) + 1))
     counts = [r["TotalTransactions"] for r in rows]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_checks_fail_on_tables_with_ownerless_accounts(spark):
+    import os
+
+    from ledgerline.operators.quality import ValidationError
+
+    from .conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    with pytest.raises(ValidationError, match="not_null CustomerID"):
+        jobs.check_dim_account(spark, odd)
+    with pytest.raises(ValidationError, match="DimAccount.CustomerID"):
+        jobs.check_not_null(spark, odd)
+    assert jobs.check_dim_branch(spark, odd).count() == 3
