@@ -174,7 +174,10 @@ class PieceTable:
         return self.library.decode(ids)
 
 
-load_table = lru_cache(maxsize=2)(PieceTable)
+@lru_cache(maxsize=2)
+def load_table(model: bytes) -> PieceTable:
+    """The table of a model, made once per Python process."""
+    return PieceTable(model)
 
 
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -183,6 +183,21 @@ def mix_sources(docs: DataFrame, weights: Column, share: float, id_col: str = "d
                     (F.col("size") * F.col("copies")).alias("taken")))
 
 
+def repeat_documents(docs: DataFrame, weights: Column, share: float, id_col: str = "doc_id",
+                     text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its copies say, all columns unchanged.
+
+    Rows that share an id are told apart by their text's length in words only,
+    and get the same number of copies if that is equal too.
+    """
+    mixed = mix_sources(docs, weights, share, id_col, text_col, source_col)
+    copies = mixed.groupBy(F.col(id_col).alias("mixed id"), F.col("size").alias("mixed size")).agg(F.max("copies").alias("copies"))
+    size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("row id"), size.alias("row size"))
+    return (rows.join(copies, F.col("row id").eqNullSafe(F.col("mixed id")) & (F.col("row size") == F.col("mixed size")))
+            .select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))).select("row.*"))
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """A mix half as large again as the corpus, its sources weighted 3, 1, 2 in turn."""
     return mix_sources(spark.read.parquet(f"{tables}/documents.parquet"), by_turns([3, 1, 2]), 1.5)
