@@ -38,7 +38,7 @@ HASHES = 48
 TREES = 16
 DEPTH = 3        # hashes that members of a region share
 DEEPEST = 8
-HUBS = 12        # members of a region that all others are compared with
+HUBS = 32        # most central members of a region
 CROWDED = 1000   # members from which on a region is cut deeper
 LIKELY = 22      # of HASHES, equal ones that make a pair worth confirming; 0.75 expects 36
 SLICE_BYTES = 1 << 20
@@ -108,12 +108,15 @@ def candidates(sets: DataFrame, steps: _Steps) -> DataFrame:
     regions = steps.keep(rows.groupBy("region").agg(F.count("*").alias("members")).where("members > 1"), "regions")
     shared = steps.keep(rows.join(regions, "region"), "shared")
 
-    known = shared.groupBy("id").agg(F.sum("members").alias("known"))
+    # Everyone is compared with the first hub of all its regions, and with all hubs of its most crowded one.
+    known = shared.groupBy("id").agg(F.sum("members").alias("known"), F.max(F.struct("members", "region")).alias("home"))
+    placed = steps.keep(shared.select("id", "region").join(known, "id")
+                        .select("id", "region", "known", (F.col("home.region") == F.col("region")).alias("at_home")), "placed")
     first = Window.partitionBy("region").orderBy(F.desc("known"), "id")
-    hubs = (shared.select("id", "region").join(known, "id").withColumn("place", F.row_number().over(first))
-            .where(F.col("place") <= HUBS).select("region", F.col("id").alias("hub")))
+    hubs = (placed.withColumn("place", F.row_number().over(first)).where(F.col("place") <= HUBS)
+            .select("region", F.col("id").alias("other"), "place"))
     hubs = steps.keep(hubs, "hubs")
-    to_hub = shared.select("region", "id").join(hubs, "region").select("id", F.col("hub").alias("other"))
+    to_hub = placed.join(hubs, "region").where("at_home or place = 1").select("id", "other")
 
     # One more hash for every fourfold crowd; what is still crowded at the deepest prefix shares so much that any neighbour will do.
     levels = F.greatest(F.lit(0), F.least(F.lit(DEEPEST - DEPTH), F.ceil(F.log(4.0, F.col("members") / CROWDED)))).cast("int")
