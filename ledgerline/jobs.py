@@ -451,6 +451,18 @@ def new_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
+def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Create the absent warehouse tables and report every column of all four.
+
+    Creating again is harmless: existing tables keep their rows.
+    """
+    warehouse = new_warehouse(spark, root)
+    created = warehouse.create_tables()
+    if warehouse.create_tables():
+        raise RuntimeError("a second run created tables that the first had created")
+    return warehouse.describe(created)
+
+
 def run_etl_into(spark: SparkSession, root: str, warehouse: Warehouse,
                  run_id: str | None = None, on_step=None) -> list[TableLoad]:
     """Extract, build, validate, quarantine and upsert into ``warehouse``."""

@@ -78,7 +78,11 @@ def feed_quality_summary(stacked: DataFrame, accounts: DataFrame) -> DataFrame:
                .groupBy("source_rank").agg(F.count(F.lit(1)).alias("_winners")))
     names = F.create_map(*[x for rank, name in sorted(FEED_NAMES.items())
                            for x in (F.lit(rank), F.lit(name))])
-    out = (flags.join(distinct_ids, "source_rank", "left")
+    # Start from the feeds themselves, so that an empty one has its row of zeros.
+    feeds = accounts.sparkSession.range(min(FEED_NAMES), max(FEED_NAMES) + 1).select(
+        F.col("id").cast("int").alias("source_rank"))
+    out = (feeds.join(flags, "source_rank", "left").na.fill(0)
+           .join(distinct_ids, "source_rank", "left")
            .join(orphans, "source_rank", "left")
            .join(winners, "source_rank", "left"))
     return out.select(

@@ -155,16 +155,18 @@ def join_account_customer(accounts: DataFrame, customers: DataFrame) -> DataFram
                     "Status"))
 
 
-def daily_distinct_accounts(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per day: exact row count and a HyperLogLog++ estimate of distinct accounts.
+def daily_distinct_accounts(fact: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Per day: exact row count and a HyperLogLog estimate of distinct accounts.
 
     The sketch is merged map-side, so a day's cost does not depend on how
-    many rows one account contributes.
+    many rows one account contributes. It lists small sets as they are, so
+    days with few accounts are counted almost exactly.
     """
     return (fact.where(F.col("TransactionDate").isNotNull())
             .groupBy(F.col("TransactionDate").alias("Date"))
             .agg(F.count(F.lit(1)).alias("TotalTransactions"),
-                 F.approx_count_distinct("AccountID", rsd=relative_sd).alias("ApproxAccounts")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("AccountID", lg_buckets)), F.lit(0))
+                 .alias("ApproxAccounts")))
 
 
 def branch_daily_volume(fact: DataFrame, branches: DataFrame) -> DataFrame:

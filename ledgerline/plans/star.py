@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ..functions.text import upper_text
 from ..operators.dedup import dedup_by_priority, dedup_lookup
 from ..operators.joins import attach_owner, join_hierarchy
-from ..operators.partitioning import spread_thin_input
 from ..schema import (DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT_BUILD_COLUMNS,
                       FACT_TRANSACTION)
 from ..sources.feeds import conform_db_feed, type_csv_feed, type_sheet_feed, union_feeds
@@ -83,30 +82,25 @@ def dim_branch(branches: DataFrame) -> DataFrame:
 def stack_feeds(txn_db: DataFrame, txn_csv: DataFrame, txn_sheet: DataFrame) -> DataFrame:
     """The three raw feeds typed and stacked (every row, with parse flags).
 
-    Typing is a projection in the scan tasks. A feed that arrived in fewer
-    partitions than there are cores is spread first, so parsing uses them
-    all; the merge's one shuffle comes after, in the de-duplication window.
+    Typing is a projection in the scan tasks; the merge's one shuffle comes
+    after, in the de-duplication window.
     """
-    return union_feeds(conform_db_feed(spread_thin_input(txn_db)),
-                       type_csv_feed(spread_thin_input(txn_csv)),
-                       type_sheet_feed(spread_thin_input(txn_sheet)))
+    return union_feeds(conform_db_feed(txn_db), type_csv_feed(txn_csv), type_sheet_feed(txn_sheet))
 
 
 def guard_feed_values(stacked: DataFrame) -> DataFrame:
     """Fail the job on a feed date that does not parse, in any row.
 
-    The check is part of the projection that every row passes before the
-    de-duplication shuffle, losers included, so it costs no extra pass over
-    the feeds.
+    The check is a filter that every row passes before the de-duplication
+    shuffle, losers included. Unlike a guarded column, a filter is evaluated
+    even by consumers that never read the date, such as a row count.
     """
     message = F.concat(
         F.lit("unreadable transaction date in feed rank "), F.col("source_rank").cast("string"),
         F.lit(" position "), F.coalesce(F.col("position").cast("string"), F.lit("-")),
         F.lit(" transaction "), F.coalesce(F.col("transaction_id").cast("string"), F.lit("null")))
-    return stacked.withColumn(
-        "transaction_date",
-        F.when(F.col("date_invalid"), F.raise_error(message).cast("date"))
-        .otherwise(F.col("transaction_date")))
+    return stacked.where(F.when(F.col("date_invalid"), F.raise_error(message).cast("boolean"))
+                         .otherwise(F.lit(True)))
 
 
 def fact_from_winners(winners: DataFrame, lookup: DataFrame, strict: bool = True) -> DataFrame:

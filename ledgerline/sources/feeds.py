@@ -101,8 +101,8 @@ def type_sheet_feed(raw: DataFrame, position: str = "row_no") -> DataFrame:
         amount_missing = amount_text_missing(F.col("amount"))
     else:
         amount = amount_from_double(F.col("amount").cast("double"))
-        amount_invalid = F.lit(False)
         amount_missing = F.col("amount").isNull() | F.isnan(F.col("amount").cast("double"))
+        amount_invalid = ~amount_missing & amount.isNull()  # too large for an amount
     return raw.select(
         _as_bigint(raw, position).alias(position),
         _as_bigint(raw, "transaction_id"),

@@ -64,8 +64,9 @@ def test_a_bad_date_on_a_losing_row_fails_the_build(spark, src):
         "transaction_date",
         F.when(F.col("line_no") == 3, F.lit("31-02-2024")).otherwise(F.col("transaction_date")))
     fact = star.fact_transaction(src["txn_db"], csv, src["txn_sheet"], src["bank_account"])
-    with pytest.raises(Exception, match="unreadable transaction date"):
-        fact.collect()
+    for consume in (fact.collect, fact.count):
+        with pytest.raises(Exception, match="unreadable transaction date"):
+            consume()
 
 
 def test_a_missing_amount_reads_as_null_and_fails_the_fact_check(spark, src):

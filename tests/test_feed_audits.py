@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerline.plans import feed_audit, star
+from ledgerline.plans.reports import daily_distinct_accounts
+from ledgerline.sources.feeds import type_sheet_feed
 
 from .edge_data import edge_sources
 
@@ -52,3 +54,28 @@ def test_feed_quality_summary_counts(spark):
     assert got["txn_db"] == (3, 3, 0, 0, 0, 0, 0, 1, 0)
     assert got["txn_csv"] == (4, 3, 0, 0, 0, 0, 0, 0, 3)
     assert got["txn_sheet"] == (3, 3, 0, 0, 0, 1, 0, 0, 1)
+
+
+def test_an_empty_feed_has_its_row(spark):
+    src = edge_sources(spark)
+    stacked = star.stack_feeds(src["txn_db"], src["txn_csv"], src["txn_sheet"].limit(0))
+    got = {r["Source"]: tuple(r)[1:] for r in
+           feed_audit.feed_quality_summary(stacked, src["bank_account"]).collect()}
+    assert len(got) == 3 and got["txn_sheet"] == (0,) * 9
+
+
+def test_a_sheet_amount_beyond_the_column_is_flagged(spark):
+    rows = spark.createDataFrame(
+        [(1, 100, "02-03-2024", amount, "Deposit", 1, n) for n, amount in enumerate([1e20, 5.0, None, float("nan")])],
+        "transaction_id long, account_id long, transaction_date string, amount double, transaction_type string, branch_id long, row_no long")
+    typed = type_sheet_feed(rows).orderBy("row_no").collect()
+    assert [(r["amount_invalid"], r["amount_missing"]) for r in typed] == [
+        (True, False), (False, False), (False, True), (False, True)]
+
+
+def test_distinct_accounts_of_small_days_are_close(spark):
+    fact = spark.range(60 * 80).select(
+        F.date_add(F.lit("2024-01-01"), (F.col("id") / 80).cast("int")).alias("TransactionDate"),
+        (F.col("id") * 7919 % 100_003).alias("AccountID"))
+    for row in daily_distinct_accounts(fact).collect():
+        assert row["TotalTransactions"] == 80 and abs(row["ApproxAccounts"] - 80) <= 1

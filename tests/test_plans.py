@@ -23,6 +23,7 @@ def test_fact_build_runs_without_python(spark, tables):
     plan = _plan(jobs.fact_transaction(spark, tables))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroups"):
         assert python_node not in plan
+    assert "RoundRobinPartitioning" not in plan  # feeds are not shuffled before they are parsed
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 

@@ -222,3 +222,16 @@ def test_jdbc_upsert_and_failed_merge(spark, derby):
         url, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') t",
         properties=props).collect()
     assert [r[0] for r in tables] == ["FACT"]
+
+
+def test_csv_files_keep_their_own_column_order(spark, workdir):
+    folder = f"{workdir}/orders"
+    os.makedirs(folder)
+    _write(f"{folder}/a.csv", "transaction_id,account_id,amount\n1,100,5\n")
+    _write(f"{folder}/b.csv", "account_id,amount,transaction_id\n100,7,2\n200,9,3\n")
+    rows = read_csv_text(spark, folder, ["transaction_id", "account_id", "amount"])
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        ("1", "100", "5", 1), ("2", "100", "7", 2), ("3", "200", "9", 3)]
+    _write(f"{folder}/c.csv", "transaction_id,amount\n4,1\n")
+    with pytest.raises(SourceError, match="account_id"):
+        read_csv_text(spark, folder, ["transaction_id", "account_id", "amount"])

@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import jobs
 from ledgerline.operators.quality import ValidationError
 from ledgerline.operators.upsert import UpsertError
 from ledgerline.plans import star
-from ledgerline.plans.warehouse import (LoadError, Warehouse, load_star_schema, upsert_table)
+from ledgerline.plans.versioned import StorageError
+from ledgerline.plans.warehouse import (LoadError, Warehouse, load_star_schema, upsert_table,
+                                        write_upsert)
 
 from .edge_data import edge_sources
 
@@ -218,3 +221,33 @@ def test_date_range_reads_only_overlapping_months(spark, workdir):
     assert [r["TransactionID"] for r in df.collect()] == [2]
     files = df.inputFiles()
     assert files and all("_month=2024-02-01" in f or "_month=2024-03-01" in f for f in files)
+
+
+def test_a_second_writer_from_the_same_state_fails(spark, loaded):
+    _, warehouse, _ = loaded
+    schema = "BranchID long, BranchName string, BranchAddress string"
+    first = write_upsert(warehouse, "DimBranch", spark.createDataFrame([(8, "North", None)], schema), "one")
+    second = write_upsert(warehouse, "DimBranch", spark.createDataFrame([(9, "South", None)], schema), "two")
+    warehouse.store.publish("DimBranch", first.version, after=first.based_on)
+    with pytest.raises(StorageError, match="another writer"):
+        warehouse.store.publish("DimBranch", second.version, after=second.based_on)
+    assert 8 in {r["BranchID"] for r in warehouse.read("DimBranch").collect()}
+
+
+def test_a_refused_load_leaves_no_scratch_data(spark, loaded):
+    src, warehouse, _ = loaded
+    bad = {**src, "bank_branch": src["bank_branch"].withColumn("branch_name", F.lit(None).cast("string"))}
+    with pytest.raises(Exception, match="BranchName"):
+        load_star_schema(warehouse, star.build_star_schema(bad))
+    assert warehouse.leftovers()["_runs"] == []
+
+
+def test_creating_tables_describes_them(spark, tables):
+    rows = jobs.create_warehouse(spark, tables).collect()
+    by_column = {(r["TableName"], r["ColumnName"]): r for r in rows}
+    assert len(by_column) == len(rows) == 24
+    branch = by_column["FactTransaction", "BranchID"]
+    assert (branch["Position"], branch["ReferencesTable"], branch["Created"]) == (7, "DimBranch", False)
+    assert branch["TotalRows"] == spark.read.parquet(f"{tables}/wh_transaction.parquet").count()
+    name = by_column["DimCustomer", "CustomerName"]
+    assert tuple(name)[3:] == ("string", 255, False, True, None, True, 0)
