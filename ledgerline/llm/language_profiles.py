@@ -138,8 +138,8 @@ def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray], keep: li
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(langs), pa.array(scores)], [*rows.schema.names[:-1], "lang_pred", "score"])
 
     rows = docs.select(*keep, F.col(text_col).alias("text for its language"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(run, f"{kept}, lang_pred string, score double")
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[:-1])
+    return rows.mapInArrow(run, f"{kept}lang_pred string, score double")
 
 
 def language_profiles(spark: SparkSession, tables: str) -> DataFrame:
