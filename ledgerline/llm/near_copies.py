@@ -38,7 +38,7 @@ HASHES = 48
 TREES = 16
 DEPTH = 3        # hashes that members of a region share
 DEEPEST = 8
-HUBS = 32        # most central members of a region
+HUBS = 8         # most central members of a region
 CROWDED = 1000   # members from which on a region is cut deeper
 LIKELY = 22      # of HASHES, equal ones that make a pair worth confirming; 0.75 expects 36
 SLICE_BYTES = 1 << 20
