@@ -19,15 +19,16 @@ from .operators import audit, quality
 from .operators.dedup import dedup_by_priority as _dedup_by_priority
 from .operators.dedup import dedup_lookup as _dedup_lookup
 from .operators.joins import join_hierarchy as _join_hierarchy
-from .operators.joins import rows_with_parent, rows_without_parent
+from .operators.joins import rows_without_parent
 from .operators.upsert import changed_rows
 from .plans import feed_audit, reports, star
 from .plans.sql_reports import (call_daily_transaction, register_report_functions,
                                 register_warehouse_views)
 from .plans.versioned import VersionedTables
 from .plans.warehouse import (TableLoad, Warehouse, distinct_db_rows, load_report,
-                              load_star_schema, read_quarantine, split_orphans, upsert_table,
+                              load_star_schema, read_quarantine, upsert_table,
                               write_quarantine)
+from .schema import FACT_BUILD_COLUMNS
 from .session import new_work_dir
 from .sources.feeds import conform_db_feed, type_csv_feed, type_sheet_feed
 from .sources.tables import extract_sources as _extract_sources
@@ -56,9 +57,13 @@ def _stacked(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
+    return _flagged_fact(spark, root).select(*FACT_BUILD_COLUMNS)
+
+
+def _flagged_fact(spark: SparkSession, root: str) -> DataFrame:
     db, csv, sheet = _read(spark, root, "txn_db", "txn_csv", "txn_sheet")
     accounts = read_source(spark, root, "bank_account", with_row_order=True)
-    return star.fact_transaction(db, csv, sheet, accounts)
+    return star.flagged_fact(db, csv, sheet, accounts)
 
 
 def _star(spark: SparkSession, root: str) -> star.StarSchema:
@@ -156,15 +161,14 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def join_semi_valid(spark: SparkSession, root: str) -> DataFrame:
     """Built fact rows whose account exists in this run's account table."""
-    accounts = read_source(spark, root, "bank_account")
-    return rows_with_parent(_fact(spark, root), "AccountID", accounts, "account_id")
+    loadable, _ = star.split_orphans(_flagged_fact(spark, root))
+    return loadable
 
 
 def orphan_fact_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Built fact rows whose account is null or unknown."""
-    accounts = read_source(spark, root, "bank_account")
-    return rows_without_parent(_fact(spark, root), "AccountID", accounts, "account_id",
-                               include_null=True)
+    return (_flagged_fact(spark, root).where(~F.col(star.ACCOUNT_KNOWN))
+            .select(*FACT_BUILD_COLUMNS))
 
 
 def orphan_fact_branches(spark: SparkSession, root: str) -> DataFrame:
@@ -356,8 +360,7 @@ def check_fact_transaction(spark: SparkSession, root: str) -> DataFrame:
 def check_table_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse constraint violations of the tables a load would write."""
     built = _star(spark, root)
-    accounts = read_source(spark, root, "bank_account")
-    loadable = rows_with_parent(built.fact, "AccountID", accounts, "account_id")
+    loadable, _ = star.split_orphans(built.fact)
     return quality.constraint_violations({
         "DimBranch": built.dim_branch, "DimCustomer": built.dim_customer,
         "DimAccount": built.dim_account, "FactTransaction": loadable})
@@ -369,8 +372,7 @@ def check_table_constraints(spark: SparkSession, root: str) -> DataFrame:
 def daily_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Daily report over the stored fact, for its whole date range."""
     fact = read_source(spark, root, "wh_transaction")
-    bounds = reports.date_bounds(fact).first()
-    return reports.daily_transactions(fact, bounds["MinDate"], bounds["MaxDate"])
+    return reports.daily_totals(fact.where(F.col("TransactionDate").isNotNull()))
 
 
 def balance_per_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -492,8 +494,7 @@ def daily_transactions_after_load(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Write the built fact's orphan rows to a quarantine folder and return them."""
-    accounts = star.dim_account(read_source(spark, root, "bank_account")).select("AccountID")
-    _, orphans = split_orphans(_fact(spark, root), accounts)
+    _, orphans = star.split_orphans(_flagged_fact(spark, root))
     path = new_work_dir(spark, "quarantine")
     written = write_quarantine(orphans, path)
     log.info("quarantined %d fact rows into %s", written, path)
@@ -502,8 +503,7 @@ def quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stored transactions this load will change, with old and new values."""
-    accounts = star.dim_account(read_source(spark, root, "bank_account")).select("AccountID")
-    loadable, _ = split_orphans(_fact(spark, root), accounts)
+    loadable, _ = star.split_orphans(_flagged_fact(spark, root))
     return changed_rows(read_source(spark, root, "wh_transaction"), loadable)
 
 

@@ -78,16 +78,15 @@ def warehouse_audit(dim_branch: DataFrame, dim_customer: DataFrame, dim_account:
     }
     parts = []
     for name, (df, key) in tables.items():
-        parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("result")).select(
-            F.lit("row_count").alias("audit_name"), F.lit(name).alias("table_name"),
-            F.lit("*").alias("column_name"), "result"))
-    for name, (df, key) in tables.items():
-        repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1)
-                    .agg(F.count(F.lit(1)).cast("long").alias("result")))
-        parts.append(repeated.select(
-            F.lit("duplicate_keys").alias("audit_name"), F.lit(name).alias("table_name"),
-            F.lit(key).alias("column_name"), "result"))
+        # Rows and repeated keys come from one grouping by the key.
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+            F.count_if(F.col("_n") > 1).alias("repeated"))
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(audit).alias("audit_name"), F.lit(name).alias("table_name"),
+                     F.lit(column).alias("column_name"), F.col(value).cast("long").alias("result"))
+            for audit, column, value in [("row_count", "*", "rows"),
+                                         ("duplicate_keys", key, "repeated")]]))))
     for name, df, col, parent, parent_key in [
         ("DimAccount", dim_account, "CustomerID", dim_customer, "CustomerID"),
         ("FactTransaction", fact, "AccountID", dim_account, "AccountID"),

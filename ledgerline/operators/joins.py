@@ -5,7 +5,8 @@ planner broadcasts a side whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive execution, one
 whose measured shuffle output is small; otherwise the join shuffles, and the
 adaptive skew handling splits the partitions of hot keys (the settlement
-account, the digital-channel branch) into several tasks. Only the state and
+account, the digital-channel branch) into several tasks. It can split only a
+shuffle that feeds the join directly, which ``attach_owner`` sees to. Only the state and
 city tables, whose size is fixed by the bank's geography, are hinted.
 """
 
@@ -36,15 +37,17 @@ def join_hierarchy(customers: DataFrame, cities: DataFrame, states: DataFrame,
 
 
 def attach_owner(transactions: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Transactions with ``customer_id`` from a one-row-per-account lookup."""
-    return transactions.join(lookup, "account_id", "left")
+    """Transactions with ``customer_id`` and ``account_known`` from a one-row-per-account lookup.
 
-
-def rows_with_parent(rows: DataFrame, column: str, parents: DataFrame,
-                     parent_column: str) -> DataFrame:
-    """Rows whose non-null ``column`` value exists among the parents (semi join)."""
-    keys = parents.select(F.col(parent_column).alias(column))
-    return rows.join(keys, column, "left_semi").select(*rows.columns)
+    The lookup comes out of a window over its account ids, already partitioned
+    by them. Joining on the id and its hash makes Spark shuffle it again, right
+    below the join, so that a hot account's transactions can be split over tasks.
+    """
+    place = F.xxhash64("account_id")
+    owners = lookup.withColumns({"_place": place, "_known": F.lit(True)})
+    return (transactions.withColumn("_place", place).join(owners, ["account_id", "_place"], "left")
+            .withColumn("account_known", F.coalesce("_known", F.lit(False)))
+            .drop("_place", "_known"))
 
 
 def rows_without_parent(rows: DataFrame, column: str, parents: DataFrame,

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import feed_date_invalid
-from ..operators.dedup import dedup_by_priority
 from ..sources.feeds import FEED_RANK
 
 FEED_NAMES = {rank: name for name, rank in FEED_RANK.items()}
@@ -54,47 +53,39 @@ def invalid_feed_dates(txn_csv: DataFrame, txn_sheet: DataFrame) -> DataFrame:
 def feed_quality_summary(stacked: DataFrame, accounts: DataFrame) -> DataFrame:
     """One profile row per feed: repeats, missing and unreadable values, orphans, losers.
 
-    ``stacked`` carries the parse flags of ``union_feeds``. Orphan rows are
+    ``stacked`` carries the parse flags of ``union_feeds``. One grouping by
+    transaction id counts everything but the orphans. Those are
     counted per (feed, account) before the anti join, so the settlement
-    account's many rows cross the shuffle as one row per map task.
+    account's many rows cross the shuffle as one row per map task. An empty
+    feed has a row of zeros.
     """
-    flags = stacked.groupBy("source_rank").agg(
-        F.count(F.lit(1)).alias("TotalRows"),
-        F.count_if(F.col("date_missing")).alias("MissingDates"),
-        F.count_if(F.col("date_invalid")).alias("InvalidDates"),
-        F.count_if(F.col("amount_missing")).alias("MissingAmounts"),
-        F.count_if(F.col("amount_invalid")).alias("InvalidAmounts"),
-        F.count_if(F.col("account_id").isNull()).alias("NullAccounts"),
-    )
-    distinct_ids = (stacked.groupBy("source_rank", "transaction_id").agg(F.lit(1).alias("_x"))
-                    .groupBy("source_rank")
-                    .agg(F.count(F.lit(1)).alias("DistinctIds")))
+    rank = F.col("source_rank")
+    conditions = {"TotalRows": F.lit(True), "MissingDates": F.col("date_missing"),
+                  "InvalidDates": F.col("date_invalid"), "MissingAmounts": F.col("amount_missing"),
+                  "InvalidAmounts": F.col("amount_invalid"),
+                  "NullAccounts": F.col("account_id").isNull()}
+    per_id = stacked.groupBy("transaction_id").agg(
+        F.min("source_rank").alias("winner"),
+        *[F.count_if((rank == feed) & condition).alias(f"{name}{feed}")
+          for feed in FEED_NAMES for name, condition in conditions.items()])
+    profiles = per_id.agg(*[
+        F.struct(F.lit(feed).alias("source_rank"), F.lit(source).alias("Source"),
+                 F.count_if(F.col(f"TotalRows{feed}") > 0).alias("DistinctIds"),
+                 F.count_if(F.col("winner") == feed).alias("winners"),
+                 *[F.coalesce(F.sum(f"{name}{feed}"), F.lit(0)).alias(name) for name in conditions])
+        .alias(source) for feed, source in FEED_NAMES.items()])
+    feeds = profiles.select(F.inline(F.array(*FEED_NAMES.values())))
+
     account_keys = accounts.select(F.col("account_id")).where(F.col("account_id").isNotNull())
     orphans = (stacked.where(F.col("account_id").isNotNull())
                .groupBy("source_rank", "account_id").agg(F.count(F.lit(1)).alias("_n"))
                .join(account_keys, "account_id", "left_anti")
                .groupBy("source_rank").agg(F.sum("_n").alias("OrphanRows")))
-    winners = (dedup_by_priority(stacked.select("source_rank", "position", "transaction_id"))
-               .groupBy("source_rank").agg(F.count(F.lit(1)).alias("_winners")))
-    names = F.create_map(*[x for rank, name in sorted(FEED_NAMES.items())
-                           for x in (F.lit(rank), F.lit(name))])
-    # Start from the feeds themselves, so that an empty one has its row of zeros.
-    feeds = accounts.sparkSession.range(min(FEED_NAMES), max(FEED_NAMES) + 1).select(
-        F.col("id").cast("int").alias("source_rank"))
-    out = (feeds.join(flags, "source_rank", "left").na.fill(0)
-           .join(distinct_ids, "source_rank", "left")
-           .join(orphans, "source_rank", "left")
-           .join(winners, "source_rank", "left"))
-    return out.select(
-        names[F.col("source_rank")].alias("Source"),
-        F.col("TotalRows").cast("long"),
-        F.coalesce("DistinctIds", F.lit(0)).cast("long").alias("DistinctIds"),
-        F.col("MissingDates").cast("long"), F.col("InvalidDates").cast("long"),
-        F.col("MissingAmounts").cast("long"), F.col("InvalidAmounts").cast("long"),
-        F.col("NullAccounts").cast("long"),
-        F.coalesce("OrphanRows", F.lit(0)).cast("long").alias("OrphanRows"),
-        (F.col("TotalRows") - F.coalesce("_winners", F.lit(0))).cast("long").alias("LosingRows"),
-    )
+    return feeds.join(orphans, "source_rank", "left").select(
+        "Source", "TotalRows", "DistinctIds", "MissingDates", "InvalidDates", "MissingAmounts",
+        "InvalidAmounts", "NullAccounts",
+        F.coalesce("OrphanRows", F.lit(0)).alias("OrphanRows"),
+        (F.col("TotalRows") - F.col("winners")).alias("LosingRows"))
 
 
 def late_resends(stacked: DataFrame, stored: DataFrame, period_start) -> DataFrame:

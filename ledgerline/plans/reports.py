@@ -56,8 +56,12 @@ def daily_transactions(fact: DataFrame, start: DateLike, end: DateLike) -> DataF
 
     Withdrawals add to the total like deposits; days without rows are absent.
     """
-    return (filter_date_range(fact, start, end)
-            .groupBy(F.col("TransactionDate").alias("Date"))
+    return daily_totals(filter_date_range(fact, start, end))
+
+
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """Number and gross total of the given transactions per day, by date."""
+    return (fact.groupBy(F.col("TransactionDate").alias("Date"))
             .agg(F.count("TransactionID").alias("TotalTransactions"),
                  _gross_total().alias("TotalAmount"))
             .orderBy("Date"))
@@ -101,12 +105,10 @@ def active_accounts(accounts: DataFrame) -> DataFrame:
 def _with_current_balance(accounts: DataFrame, fact: DataFrame) -> DataFrame:
     """Accounts with CurrentBalance = Balance + net movement (0 when idle).
 
-    Only the transactions of the given accounts are aggregated (semi join),
-    and the aggregate, one row per account, is what joins back.
+    The transactions are summed before anything is joined, so only one row per
+    account meets the accounts, however busy one of them is.
     """
-    relevant = fact.join(accounts.select("AccountID"), "AccountID", "left_semi")
-    movement = net_movement(relevant)
-    return (accounts.join(movement, "AccountID", "left")
+    return (accounts.join(net_movement(fact), "AccountID", "left")
             .withColumn("CurrentBalance",
                         (F.col("Balance") + F.coalesce(F.col("NetMovement"), F.lit(0)))
                         .cast(TOTAL)))

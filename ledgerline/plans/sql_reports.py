@@ -35,7 +35,7 @@ RETURN
 
 # Opening and current balance of active accounts whose owner's name contains
 # the search text (ignoring case; % and _ are wildcards, backslash is literal).
-# Only the selected accounts' transactions are aggregated.
+# Transactions are summed per account before they meet the selected accounts.
 BALANCE_PER_CUSTOMER_SQL = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION balance_per_customer(customer_name STRING)
 RETURNS TABLE (CustomerName STRING, AccountType STRING, Balance DECIMAL(18,2),
@@ -53,7 +53,6 @@ RETURN
            SUM(CASE WHEN upper(rtrim(ft.TransactionType)) = 'DEPOSIT' THEN ft.Amount
                     ELSE -ft.Amount END) AS NetMovement
     FROM FactTransaction ft
-    LEFT SEMI JOIN selected s ON ft.AccountID = s.AccountID
     GROUP BY ft.AccountID
   )
   SELECT s.CustomerName, s.AccountType, s.Balance,

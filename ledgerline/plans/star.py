@@ -44,6 +44,9 @@ CUSTOMER_COLUMNS = {
 # Customer text that is stored upper-cased; the e-mail keeps its case.
 CUSTOMER_UPPER = ("customer_name", "address", "city_name", "state_name", "gender")
 
+# Marks fact rows whose account is among this run's accounts; not stored in the warehouse.
+ACCOUNT_KNOWN = "AccountKnown"
+
 FACT_RENAMES = {
     "transaction_id": "TransactionID",
     "account_id": "AccountID",
@@ -106,6 +109,8 @@ def guard_feed_values(stacked: DataFrame) -> DataFrame:
 def fact_from_winners(winners: DataFrame, lookup: DataFrame, strict: bool = True) -> DataFrame:
     """Fact rows from de-duplicated feed rows and the account lookup.
 
+    ``AccountKnown`` tells whether the lookup has the row's account, so that
+    orphans can be told apart later without joining the accounts again.
     With ``strict`` a winner whose amount does not parse fails the job; a
     losing row's bad amount is harmless because it never reaches this step.
     """
@@ -121,12 +126,12 @@ def fact_from_winners(winners: DataFrame, lookup: DataFrame, strict: bool = True
     return fact.select(*[
         F.col(src).cast(FACT_TRANSACTION.schema[dst].dataType).alias(dst)
         for src, dst in FACT_RENAMES.items()
-    ]).select(*FACT_BUILD_COLUMNS)
+    ], F.col("account_known").alias(ACCOUNT_KNOWN)).select(*FACT_BUILD_COLUMNS, ACCOUNT_KNOWN)
 
 
-def fact_transaction(txn_db: DataFrame, txn_csv: DataFrame, txn_sheet: DataFrame,
-                     accounts: DataFrame, strict: bool = True) -> DataFrame:
-    """Transaction fact: one row per transaction id by source priority.
+def flagged_fact(txn_db: DataFrame, txn_csv: DataFrame, txn_sheet: DataFrame,
+                 accounts: DataFrame, strict: bool = True) -> DataFrame:
+    """Transaction fact with ``AccountKnown``: one row per transaction id by source priority.
 
     Feeds are typed, stacked and de-duplicated (database, then CSV, then
     spreadsheet; then the earlier row), and the owner is attached from the
@@ -139,9 +144,25 @@ def fact_transaction(txn_db: DataFrame, txn_csv: DataFrame, txn_sheet: DataFrame
     return fact_from_winners(winners, dedup_lookup(accounts), strict=strict)
 
 
+def fact_transaction(txn_db: DataFrame, txn_csv: DataFrame, txn_sheet: DataFrame,
+                     accounts: DataFrame, strict: bool = True) -> DataFrame:
+    """The transaction fact (see ``flagged_fact``) with the warehouse's columns only."""
+    return flagged_fact(txn_db, txn_csv, txn_sheet, accounts, strict).select(*FACT_BUILD_COLUMNS)
+
+
+def split_orphans(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(loadable, quarantined): rows of a flagged fact whose account is, or is not, known.
+
+    A row without an account is neither (it fails the fact checks instead).
+    """
+    known = F.col(ACCOUNT_KNOWN)
+    return (fact.where(known).drop(ACCOUNT_KNOWN),
+            fact.where(~known & F.col("AccountID").isNotNull()).drop(ACCOUNT_KNOWN))
+
+
 @dataclass
 class StarSchema:
-    """The four built tables, lazy until written or checked."""
+    """The four built tables, lazy until written or checked; the fact is flagged."""
 
     dim_customer: DataFrame
     dim_account: DataFrame
@@ -153,7 +174,7 @@ class StarSchema:
             DIM_CUSTOMER.name: self.dim_customer,
             DIM_ACCOUNT.name: self.dim_account,
             DIM_BRANCH.name: self.dim_branch,
-            FACT_TRANSACTION.name: self.fact,
+            FACT_TRANSACTION.name: self.fact.select(*FACT_BUILD_COLUMNS),
         }
 
 
@@ -164,8 +185,8 @@ def build_star_schema(sources: dict[str, DataFrame], strict: bool = True) -> Sta
                                   sources["bank_state"]),
         dim_account=dim_account(sources["bank_account"]),
         dim_branch=dim_branch(sources["bank_branch"]),
-        fact=fact_transaction(sources["txn_db"], sources["txn_csv"], sources["txn_sheet"],
-                              sources["bank_account"], strict=strict),
+        fact=flagged_fact(sources["txn_db"], sources["txn_csv"], sources["txn_sheet"],
+                          sources["bank_account"], strict=strict),
     )
 
 

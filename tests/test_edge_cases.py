@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import audit, quality
 from ledgerline.operators.joins import join_hierarchy
 from ledgerline.plans import reports, star
-from ledgerline.plans.warehouse import split_orphans
+from ledgerline.plans.star import split_orphans
 
 from .edge_data import edge_sources
 
@@ -53,8 +53,7 @@ def test_fact_priority_and_orphans(built, src):
     assert fact[3]["TransactionType"] == "deposit"
     assert fact[5]["AccountID"] == 999 and fact[5]["CustomerID"] is None  # orphan wins
     assert fact[4]["TransactionType"] is None
-    accounts = star.dim_account(src["bank_account"]).select("AccountID")
-    loadable, orphans = split_orphans(built.fact, accounts)
+    loadable, orphans = split_orphans(built.fact)
     assert sorted(r["TransactionID"] for r in loadable.collect()) == [1, 2, 3, 4, 6]
     assert [r["TransactionID"] for r in orphans.collect()] == [5]
 
@@ -79,8 +78,7 @@ def test_a_missing_amount_reads_as_null_and_fails_the_fact_check(spark, src):
 
 
 def test_daily_report(built, src):
-    accounts = star.dim_account(src["bank_account"]).select("AccountID")
-    loadable, _ = split_orphans(built.fact, accounts)
+    loadable, _ = split_orphans(built.fact)
     got = [tuple(r) for r in reports.daily_transactions(
         loadable, dt.date(2024, 3, 1), dt.date(2024, 3, 3)).collect()]
     assert got == [(dt.date(2024, 3, 1), 1, Decimal("200.00")),
@@ -92,7 +90,7 @@ def test_daily_report(built, src):
 
 def _balances(built, src, search):
     accounts = star.dim_account(src["bank_account"])
-    loadable, _ = split_orphans(built.fact, accounts.select("AccountID"))
+    loadable, _ = split_orphans(built.fact)
     return [tuple(r) for r in reports.balance_per_customer(
         accounts, src["bank_customer"], loadable, search).collect()]
 

@@ -42,3 +42,22 @@ def test_scans_read_only_needed_columns(spark, tables):
 def test_repeated_ids_collapse_before_the_shuffle(spark, tables):
     plan = _plan(jobs.fact_transaction(spark, tables))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_a_hot_account_is_split_over_tasks(spark, tables):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        fact = jobs.fact_transaction(spark, tables)
+        fact.collect()
+        assert "skew=true" in _plan(fact)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

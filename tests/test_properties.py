@@ -80,18 +80,18 @@ def test_split_and_daily_totals_are_whole(spark, rows, known):
     import datetime as dt
 
     from ledgerline.plans.reports import daily_transactions
-    from ledgerline.plans.warehouse import split_orphans
+    from ledgerline.plans.star import split_orphans
     fact = spark.createDataFrame(
-        [(t, a, None, 1, dt.date(2024, 1, d), None if c == 0 else c, "Deposit")
+        [(t, a, None, 1, dt.date(2024, 1, d), None if c == 0 else c, "Deposit", a in known)
          for t, a, d, c in rows],
         "TransactionID long, AccountID long, CustomerID long, BranchID long, "
-        "TransactionDate date, Amount long, TransactionType string")
-    accounts = spark.createDataFrame([(k,) for k in sorted(known)], "AccountID long")
-    loadable, orphans = split_orphans(fact, accounts)
+        "TransactionDate date, Amount long, TransactionType string, AccountKnown boolean")
+    loadable, orphans = split_orphans(fact)
     kept = {r["TransactionID"] for r in loadable.collect()}
     set_aside = {r["TransactionID"] for r in orphans.collect()}
     with_account = {t for t, a, _, _ in rows if a is not None}
     assert kept | set_aside == with_account and not kept & set_aside
+    assert kept == {t for t, a, _, _ in rows if a in known}
     totals = daily_transactions(fact, "2024-01-01", "2024-01-31").collect()
     assert sum(r["TotalTransactions"] for r in totals) == len(rows)
     amounts = [c for _, _, _, c in rows if c != 0]
