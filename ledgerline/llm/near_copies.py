@@ -7,12 +7,18 @@ are taken: neighbours in the order, which share the longest prefixes, and for
 every member the region's hubs, the members that most other texts share regions with:
 copies of one text can differ more from each other than from its middle. A crowded
 region is cut at deeper prefixes before neighbours are looked for, so no task
-has to order all copies of a text. The number of candidates is proportional to the number
-of texts, however large the groups are; nobody compares all pairs of a group.
+has to order all copies of a text. The number of these candidates is proportional to the
+number of texts, however large the groups are; nobody compares all pairs of a group.
 
-Candidates are confirmed on their whole shingle sets. Two texts with a similarity of 0.75
-miss all regions with a probability of about 0.0002; more similar ones practically never.
-Linked texts are then joined into components, by passing on the smallest id.
+Candidates are confirmed on their whole shingle sets. Linked texts are then joined into
+components, by passing on the smallest id.
+
+This finds most links, but not those of texts that resemble no hub and no neighbour. So
+a second search joins the components by their texts' rarest shingles: two similar sets
+always share one of the first quarter of their shingles, in any order that is the same for
+all sets. Shingles that occur within one component only are left out, so a
+large group of copies is not compared with itself again. Shingles of common templates
+and passages come last in the order, so texts do not meet by those alone.
 
 Words are runs of anything but ASCII white space, A to Z in lower case. A text
 with fewer than five words is one shingle, one without words is linked with nothing.
@@ -41,6 +47,9 @@ DEEPEST = 8
 HUBS = 8         # most central members of a region
 CROWDED = 1000   # members from which on a region is cut deeper
 LIKELY = 22      # of HASHES, equal ones that make a pair worth confirming; 0.75 expects 36
+POSSIBLE = 16    # the same in the second search; one similar pair in a billion has fewer
+SAMPLE = 8       # one text in so many is read to find common shingles
+COMMON = 1 << 17  # common shingles that are told apart; more make the search faster, not more complete
 SLICE_BYTES = 1 << 20
 
 _FACTORS = np.random.default_rng(75).integers(1, 2 ** 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -73,19 +82,45 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def common_shingles(docs: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles, sorted, and in how many texts of a sample each occurs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, 4 * SLICE_BYTES):
+            found, counts = np.unique(np.concatenate(shingle_sets(rows.column(0))), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["shingle", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(SAMPLE)) == 0).select(F.coalesce(text_col, F.lit("")).alias("text"))
+    top = (sample.mapInArrow(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+           .orderBy(F.desc("n"), "shingle").limit(COMMON).collect())
+    shingles = np.array([r["shingle"] for r in top], np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], np.array([r["n"] for r in top], np.int64)[order]
+
+
+def _rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a sorted set, rarest first; similar sets share at least one of them."""
+    if len(common):
+        places = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        shingles = shingles[np.argsort(np.where(common[places] == shingles, counts[places], 0), kind="stable")]
+    return shingles[:len(shingles) + 1 + -SIMILAR * len(shingles) // 100]
+
+
 def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Id, number of shingles, digest of the set and signature of every document."""
+    """Id, number of shingles, digest of the set, signature and rarest shingles of every document."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, id_col, text_col))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, SLICE_BYTES):
             sets = shingle_sets(rows.column(1))
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                 pa.array([_signature(s) if len(s) else None for s in sets], pa.list_(pa.int32()))],
-                ["id", "n_shingles", "digest", "signature"])
+                 pa.array([_signature(s) if len(s) else None for s in sets], pa.list_(pa.int32())),
+                 pa.array([_rarest(s, *common.value).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                ["id", "n_shingles", "digest", "signature", "rarest"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "id bigint, n_shingles bigint, digest binary, signature array<int>")
+    return rows.mapInArrow(run, "id bigint, n_shingles bigint, digest binary, signature array<int>, rarest array<bigint>")
 
 
 class _Steps:
@@ -128,12 +163,34 @@ def candidates(sets: DataFrame, steps: _Steps) -> DataFrame:
 
     pairs = (to_hub.unionByName(beside).where("id <> other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    pairs = steps.keep(pairs, "pairs")
+    return _alike(steps.keep(pairs, "pairs"), sets, LIKELY)
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """The pairs whose signatures have at least ``least`` equal hashes."""
     signatures = sets.select("id", "signature")
     equal = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda same: same))
     return (pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
             .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b")
-            .where(equal >= LIKELY).select("a", "b"))
+            .where(equal >= least).select("a", "b"))
+
+
+def pairs_between(labels: DataFrame, signed: DataFrame, sets: DataFrame, steps: _Steps) -> DataFrame:
+    """All pairs ``a``, ``b`` of sets with different ``labels`` (``id``, ``label``) that can be similar."""
+    # ``rest`` counts the shingles from this one on; two sets whose first common shingle it is share no more than that.
+    rows = (signed.join(labels, "id").select("id", "label", F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("place", "shingle"))
+            .select("shingle", "id", "label", "n", (F.col("n") - F.col("place")).alias("rest")))
+    between = steps.keep(rows.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                         .where("low < high").select("shingle"), "shingles-between")
+    rows = steps.keep(rows.join(between, "shingle"), "rows-between")
+    smaller = (rows.where((100 + SIMILAR) * F.col("rest") >= 2 * SIMILAR * F.col("n"))
+               .select("shingle", F.col("id").alias("a"), F.col("label").alias("label_a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a")))
+    larger = rows.select("shingle", F.col("id").alias("b"), F.col("label").alias("label_b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"))
+    enough = (100 + SIMILAR) * F.least("rest_a", "rest_b") >= SIMILAR * (F.col("n_a") + F.col("n_b"))
+    pairs = (smaller.join(larger, (smaller["shingle"] == larger["shingle"]) & (F.col("label_a") != F.col("label_b")) & enough
+                          & ((F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
+             .select("a", "b").distinct())
+    return _alike(steps.keep(pairs, "pairs-between"), sets, POSSIBLE)
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -189,7 +246,14 @@ def label_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = steps.keep(candidates(sets.select("id", "signature"), steps), "likely")
     links = steps.keep(confirm(pairs, docs, id_col, text_col), "confirmed")
     found = components(links, steps)
-    classes = steps.keep(sets.select("digest", "id").join(found, "id", "left").select("digest", F.coalesce("label", "id").alias("component")), "classes")
+    labels = steps.keep(sets.select("digest", "id").join(found, "id", "left").select("digest", "id", F.coalesce("label", "id").alias("label")), "labels")
+    label_of = labels.select("id", "label")
+    between = steps.keep(pairs_between(label_of, signed, sets, steps), "likely-between")
+    links = (confirm(between, docs, id_col, text_col)
+             .join(label_of.withColumnsRenamed({"id": "a", "label": "label_a"}), "a").join(label_of.withColumnsRenamed({"id": "b", "label": "label_b"}), "b")
+             .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+    joined = components(links, _Steps(docs.sparkSession)).select(F.col("id").alias("label"), F.col("label").alias("further"))
+    classes = steps.keep(labels.join(joined, "label", "left").select("digest", F.coalesce("further", "label").alias("component")), "classes")
     return (signed.select("id", "n_shingles", "digest").join(classes, "digest", "left")
             .withColumn("component_id", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")))
             .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))

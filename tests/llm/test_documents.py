@@ -133,6 +133,25 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark, docs, texts):
     assert near_copies.label_near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_among_texts_on_one_template(spark):
+    """Made-up texts that all resemble each other, but are near copies in pairs only."""
+    base, pick, changes = prose(60, 604).split(), random.Random(61), []
+    for pair in range(300):
+        places = pick.sample(range(5, 600, 5), 20)
+        changes += [dict.fromkeys(places[:4], f"p{pair}") | dict.fromkeys(own, f"w{pair}-{own[0]}") for own in (places[4:12], places[12:])]
+    rows = [(n, " ".join(c.get(k, w) for k, w in enumerate(base))) for n, c in enumerate(changes)]
+    label = list(range(len(rows)))
+    for j, b in enumerate(changes):
+        for i, a in enumerate(changes[:j]):
+            both = 600 - 5 * len({k for k in a.keys() | b.keys() if a.get(k) != b.get(k)})  # every changed word is in five shingles
+            if 100 * both >= 75 * (1200 - both):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert len(set(label)) > 250
+    got = near_copies.label_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(label))
+
+
 def test_surrogates_keep_format_and_distinctness(docs):
     # All personal data below is made up for the test.
     key, text = b"test", "Frau Anna Kern, anna.kern@mail.example.com, +1 (743) 555-3824, 10.20.30.40, card 4111 1111 1111 1111, IBAN DE89 3704 0044 0532 0130 00"
