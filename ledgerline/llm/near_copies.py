@@ -43,7 +43,7 @@ SIMILAR = 75     # per cent of the union that two sets must share
 HASHES = 48
 TREES = 16
 DEPTH = 3        # hashes that members of a region share
-DEEPEST = 8
+DEEPEST = 12     # hashes by which a crowded region can be cut and ordered
 HUBS = 8         # most central members of a region
 CROWDED = 1000   # members from which on a region is cut deeper
 LIKELY = 22      # of HASHES, equal ones that make a pair worth confirming; 0.75 expects 36
@@ -153,10 +153,9 @@ def candidates(sets: DataFrame, steps: _Steps) -> DataFrame:
     hubs = steps.keep(hubs, "hubs")
     to_hub = placed.join(hubs, "region").where("at_home or place = 1").select("id", "other")
 
-    # One more hash for every fourfold crowd; what is still crowded at the deepest prefix shares so much that any neighbour will do.
+    # One more hash for every fourfold crowd: the more texts there are, the more alike are those that meet.
     levels = F.greatest(F.lit(0), F.least(F.lit(DEEPEST - DEPTH), F.ceil(F.log(4.0, F.col("members") / CROWDED)))).cast("int")
-    heap = F.when(levels == DEEPEST - DEPTH, F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / CROWDED))).otherwise(0)
-    part = shared.withColumn("part", F.xxhash64("region", F.slice("deeper", F.lit(1), levels), heap))
+    part = shared.withColumn("part", F.xxhash64("region", F.slice("deeper", F.lit(1), levels)))
     order = Window.partitionBy("part").orderBy("deeper", "id")
     beside = (part.select("id", F.array(F.lag("id", 1).over(order), F.lag("id", 2).over(order)).alias("others"))
               .select("id", F.explode("others").alias("other")).where("other is not null"))

@@ -152,6 +152,20 @@ def test_near_copies_among_texts_on_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(label))
 
 
+def test_near_copies_meet_in_the_most_crowded_regions(spark, monkeypatch):
+    """Made-up texts on one template, each with one near copy; regions count as crowded by hundreds of thousands."""
+    monkeypatch.setattr(near_copies, "CROWDED", 0.1)
+    base, pick, rows = prose(62, 604).split(), random.Random(63), []
+    for pair in range(200):
+        text = list(base)
+        for place in pick.sample(range(5, 600, 5), 12):
+            text[place] = f"p{pair}"
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join([*text, "end"]))]
+    signed = near_copies.sign(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    found = near_copies.candidates(signed, near_copies._Steps(spark)).where("a % 2 = 0 and b = a + 1").count()
+    assert found == 200
+
+
 def test_surrogates_keep_format_and_distinctness(docs):
     # All personal data below is made up for the test.
     key, text = b"test", "Frau Anna Kern, anna.kern@mail.example.com, +1 (743) 555-3824, 10.20.30.40, card 4111 1111 1111 1111, IBAN DE89 3704 0044 0532 0130 00"
