@@ -5,7 +5,8 @@ them, as a site writes its article with few paths and its furniture with
 others. For each path the length of its text and its punctuation are summed,
 links aside; prose has much of both, menus and labels have neither. The two are
 fused into one weight, which each path shares with the containers around it. The
-innermost container that holds most of the page's weight is the article, and its paths
+innermost container that holds most of the page's weight is the middle of the article, which
+is widened until it also holds all other paths of prose and the main heading. Its paths
 are kept unless they consist of links or belong to a part that a page names as something
 else (navigation, advertisement, comments and the like).
 """
@@ -13,7 +14,7 @@ else (navigation, advertisement, comments and the like).
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -44,7 +45,8 @@ ASIDE_NAMES = set("ad ads advert adverts advertisement advertisements sponsor sp
 CLOSED_BY_NEXT = {tag: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",), ("p",)) for tag in group}
 SCOPES = set("ul ol dl table article section div body main blockquote td th".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？؟،।]")
-ENOUGH = 0.6  # share of the page's weight that the article's container must hold
+ENOUGH = 0.6  # share of the page's weight that the middle of the article must hold
+SENTENCE = 40  # characters that the blocks of a path of prose have on average
 
 
 def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -140,6 +142,11 @@ def main_text(html: str | None) -> str:
     inner = {numbers[:depth] for numbers, path, _, _ in blocks for depth in range(len(numbers) + 1)
              if not depth or path[depth - 1] in SCOPES or path[depth - 1] == "html"}
     article = max((c for c in inner if held[c] >= ENOUGH * total), key=len)
+    times = Counter(path for _, path, _, _ in blocks)
+    prose = {path for path in length if marks[path] and length[path] >= SENTENCE * times[path] or path and path[-1] == "h1"}
+    for numbers, path, _, _ in blocks:
+        if path in prose and 2 * linked[path] <= length[path] and numbers[:len(article)] != article:
+            article = tuple(n for n, other in zip(article, numbers) if n == other)
     return "\n\n".join(text for numbers, path, text, _ in blocks
                        if numbers[:len(article)] == article and 2 * linked[path] <= length[path])
 

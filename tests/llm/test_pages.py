@@ -23,6 +23,14 @@ def test_page_without_article_element():
     assert main_text(page) == f"{PARAGRAPH}\n\nShort."
 
 
+def test_article_in_unequal_parts():
+    lead = "Why the village had no flour that year, and what it did."
+    for part in ("section", "div"):
+        page = f"""<body><div><a href=/>Home</a></div><article><h1>The mill</h1><div class=lead>{lead}</div>
+        <{part}>{f"<p>{PARAGRAPH}</p>" * 7}</{part}><{part}><h2>Later</h2>{f"<p>{PARAGRAPH}</p>" * 3}</{part}></article></body>"""
+        assert main_text(page) == "\n\n".join(["The mill", lead, *[PARAGRAPH] * 7, "Later", *[PARAGRAPH] * 3])
+
+
 def test_odd_pages(spark):
     assert [main_text(p) for p in (None, "", "<", "<p", "plain", "<script>x", "<!-- open", "<div>" * 2000 + "deep")] == \
         ["", "", "<", "<p", "plain", "", "", "deep"]
