@@ -8,7 +8,9 @@ fused into one weight, which each path shares with the containers around it. The
 innermost container that holds most of the page's weight is the middle of the article, which
 is widened until it also holds all other paths of prose and the main heading. Its paths
 are kept unless they consist of links or belong to a part that a page names as something
-else (navigation, advertisement, comments and the like).
+else (navigation, advertisement, comments and the like). Names and forms count only where
+they set a part off from the article: not on an element, nor as a word used all over the
+page, that would leave next to no prose.
 """
 
 from __future__ import annotations
@@ -36,40 +38,56 @@ RAW = set("script style textarea title noframes xmp iframe noembed".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr q ruby rt rp s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 # Elements that never hold article text.
-ASIDE = set("nav footer aside form script style noscript template head title button select textarea iframe svg canvas audio video object menu dialog".split())
+ASIDE = set("nav footer aside script style noscript template head title button select textarea iframe svg canvas audio video object menu dialog".split())
 # Words in a class, id or role that name something other than the article.
 ASIDE_NAMES = set("ad ads advert adverts advertisement advertisements sponsor sponsored promo promotion cookie cookies consent gdpr notice sidebar "
                   "comment comments disqus reply replies respond nav navigation navbar menu breadcrumb breadcrumbs footer masthead share sharing social "
                   "related recommended newsletter subscribe popup modal pagination pager widget login complementary contentinfo banner search".split())
+# Words before such a name that say what an element has or lacks, not what it is.
+ABOUT = set("has have no not with without hide show".split())
 # An end tag that may be left out: a new element of a group ends an open one of the same group.
 CLOSED_BY_NEXT = {tag: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",), ("p",)) for tag in group}
 SCOPES = set("ul ol dl table article section div body main blockquote td th".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？؟،।]")
 ENOUGH = 0.6  # share of the page's weight that the middle of the article must hold
+LITTLE = 0.05  # share of the page's prose that is too little for an article
 SENTENCE = 40  # characters that the blocks of a path of prose have on average
 
 
 def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element is something other than article text."""
-    if tag in ASIDE or tag == "header" and not inside_article:
-        return True
+    """Whether an element is never article text, whatever it holds."""
+    return tag in ASIDE or tag == "header" and not inside_article or bool(
+        attributes and tag not in ("html", "body", "article", "main") and HIDDEN.search(attributes))
+
+
+def _aside_name(tag: str, attributes: str) -> str:
+    """The word by which an element seems to be something other than article text, or ""."""
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    if HIDDEN.search(attributes):
-        return True
-    return any(part.lower() in ASIDE_NAMES for m in NAMED.finditer(attributes) for part in NAME_PARTS.findall(m[2] or m[3] or m[4] or ""))
+        return "form" if tag == "form" else ""
+    for m in NAMED.finditer(attributes):
+        for name in (m[2] or m[3] or m[4] or "").split():
+            parts = [part.lower() for part in NAME_PARTS.findall(name)]
+            for before, part in zip(["", *parts], parts):
+                if part in ASIDE_NAMES and before not in ABOUT:
+                    return part
+    return "form" if tag == "form" else ""
+
 
+def _blocks(html: str) -> Iterator[tuple[tuple[int, ...], tuple[str, ...], str, int, tuple[tuple[int, str], ...]]]:
+    """Each block of text that can be article text.
 
-def _blocks(html: str) -> Iterator[tuple[tuple[int, ...], tuple[str, ...], str, int]]:
-    """Each block of text outside the asides: numbers and names of the open elements, text, length of its links."""
+    Gives numbers and names of the open elements, text, length of its links, and number
+    and word of each open element that is named as an aside.
+    """
     stack: list[tuple[str, int, bool]] = []  # tag, number, whether it is or lies in an aside
+    named: dict[int, str] = {}
     words: list[str] = []
     links = at = number = 0
 
     def block():
         text = " ".join(unescape("".join(words)).split())
         own = [(n, t) for t, n, _ in stack if t not in INLINE]
-        return tuple(n for n, _ in own), tuple(t for _, t in own), text, links
+        return tuple(n for n, _ in own), tuple(t for _, t in own), text, links, tuple((n, named[n]) for n, _ in own if n in named)
 
     while at < len(html):
         m = TOKEN.search(html, at)
@@ -109,7 +127,10 @@ def _blocks(html: str) -> Iterator[tuple[tuple[int, ...], tuple[str, ...], str,
                         break
             number += 1
             inside = any(t in ("article", "main") for t, _, _ in stack)
-            stack.append((tag, number, bool(stack and stack[-1][2]) or _is_aside(tag, m[3], inside)))
+            name = _aside_name(tag, m[3])
+            if name and tag not in INLINE:
+                named[number] = name
+            stack.append((tag, number, bool(stack and stack[-1][2] or name and tag in INLINE) or _is_aside(tag, m[3], inside)))
             if tag in RAW:
                 end = re.compile(f"</{tag}\\b", re.I).search(html, at)
                 at = end.start() if end else len(html)
@@ -117,13 +138,34 @@ def _blocks(html: str) -> Iterator[tuple[tuple[int, ...], tuple[str, ...], str,
         yield block()
 
 
+def _outside_asides(blocks: list[tuple]) -> list[tuple]:
+    """The blocks in no element named as an aside, without the names that would leave next to no prose."""
+    prose = [len(text) - min(links, len(text)) if PUNCTUATION.search(text) else 0 for _, _, text, links, _ in blocks]
+    void: set[int | str] = set()
+    while True:
+        asides = [[(n, name) for n, name in names if n not in void and name not in void] for *_, names in blocks]
+        held: dict[int | str, int] = defaultdict(int)
+        for size, names in zip(prose, asides):
+            for n in {n for n, _ in names} | {name for _, name in names}:
+                held[n] += size
+        left = sum(size for size, names in zip(prose, asides) if not names)
+        most = [n for n in held if 2 * held[n] > sum(prose)]
+        forms = [n for names in asides for n, name in names if name == "form" and n in most]
+        if left < LITTLE * sum(prose) and most:
+            void.add(min((n for n in most if isinstance(n, int)), default=None) or min(n for n in most if isinstance(n, str)))
+        elif forms:
+            void.add(forms[0])
+        else:
+            return [block[:4] for block, names in zip(blocks, asides) if not names]
+
+
 def main_text(html: str | None) -> str:
     """The article text of a page, its blocks parted by an empty line.
 
     Character references are decoded and white space becomes single spaces. A
     page without text outside its asides gives "".
     """
-    blocks = [b for b in _blocks(html or "") if b[2]]
+    blocks = _outside_asides([b for b in _blocks(html or "") if b[2]])
     if not blocks:
         return ""
     length, marks, linked = defaultdict(int), defaultdict(int), defaultdict(int)

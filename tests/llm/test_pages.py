@@ -31,6 +31,15 @@ def test_article_in_unequal_parts():
         assert main_text(page) == "\n\n".join(["The mill", lead, *[PARAGRAPH] * 7, "Later", *[PARAGRAPH] * 3])
 
 
+def test_names_and_forms_around_the_article():
+    text, comment = f"<p>{PARAGRAPH}</p>" * 3, "<div class=comments><p>Great text, thanks, really. I read it twice.</p></div>"
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<div class='post no-comments'>", "</div>"), ("<form id=aspnetForm>", "</form>"),
+                       ("<form><div class='sidebar-right'>", "</div></form>")):
+        assert main_text(f"<body>{start}{text}{comment}{end}</body>") == "\n\n".join([PARAGRAPH] * 3)
+    assert main_text("".join(f"<div class=site-widget><p>{PARAGRAPH}</p></div>" for _ in range(3))) == "\n\n".join([PARAGRAPH] * 3)
+    assert main_text(f"<div>{text}</div><div class=comments>{text * 4}</div>") == "\n\n".join([PARAGRAPH] * 3)
+
+
 def test_odd_pages(spark):
     assert [main_text(p) for p in (None, "", "<", "<p", "plain", "<script>x", "<!-- open", "<div>" * 2000 + "deep")] == \
         ["", "", "<", "<p", "plain", "", "", "deep"]
