@@ -47,6 +47,9 @@ _KINDS = {
     "person": r"\b(?P<title>" + "|".join(TITLES) + r")\.? (?P<name>[^\W\d_][\w'’-]+(?: [^\W\d_][\w'’-]+)?)",
 }
 DETECT = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
+# What else can begin where a value of a kind was rejected.
+OTHERWISE = {kind: re.compile("|".join(f"(?P<{k}>{p})" for k, p in _KINDS.items() if k != kind)) for kind in ("card", "iban")}
+SHORTEST = {"card": 13, "iban": 15}  # digits or letters
 DIGIT = re.compile("[0-9]")
 SECRET_NAMES = ("token", "secret", "passw", "key")
 
@@ -143,17 +146,42 @@ def replace_private(text: str, key: bytes) -> tuple[str, list[dict]]:
     """A text with surrogates, and where each replaced value stood, of what kind, and its surrogate."""
     if not may_hold_private(text):
         return text, []
-    parts, found, at = [], [], 0
-    for m in DETECT.finditer(text):
-        kind = m.lastgroup if m.lastgroup in _KINDS else next(k for k in _KINDS if m[k])
+    parts, at = [], 0
+    found = _find(text, key)
+    for one in found:
+        parts += text[at:one["start"]], one["surrogate"]
+        at = one["end"]
+    return "".join([*parts, text[at:]]), found
+
+
+def _find(text: str, key: bytes) -> list[dict]:
+    """The values to replace, in order. Where a match is rejected, its shorter forms, other kinds and later words are tried."""
+    found, at = [], 0
+    m = DETECT.search(text)
+    while m:
+        kind = next(k for k in _KINDS if m.groupdict().get(k))
         group = {"secret": "secret_value", "person": "name"}.get(kind, kind)
-        new = surrogate(m[group], kind, key, TITLES.get(m["title"] or "", ""))
+        start, end = m.span(group)
+        new = surrogate(m[group], kind, key, TITLES.get(m.groupdict().get("title") or "", ""))
         if new is None:
-            continue
-        parts += text[at:m.start(group)], new
-        at = m.end(group)
-        found.append({"kind": kind, "start": m.start(group), "end": at, "surrogate": new})
-    return "".join([*parts, text[at:]]), found
+            for gap in reversed([g.start() for g in re.finditer("[ -]", m[group])]):
+                if sum(map(str.isalnum, m[group][:gap])) >= SHORTEST[kind]:
+                    new = surrogate(m[group][:gap], kind, key)
+                    if new is not None:
+                        end = start + gap
+                        break
+        if new is not None:
+            found.append({"kind": kind, "start": start, "end": end, "surrogate": new})
+            at = end
+        else:
+            other = OTHERWISE[kind].match(text, start)
+            if other and not any(other.groupdict().get(k) for k in SHORTEST):
+                m = other
+                continue
+            gap = re.search("[ -]", m[group])
+            at = start + gap.end() if gap else end
+        m = DETECT.search(text, at)
+    return found
 
 
 def replace_in_documents(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

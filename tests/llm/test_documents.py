@@ -179,6 +179,14 @@ def test_surrogates_keep_format_and_distinctness(docs):
     assert sorted(map(str, [r["text"] for r in before])) == sorted(str(r["text"]) for r in replaced.collect())
 
 
+def test_surrogates_inside_rejected_matches():
+    """Made-up numbers beside others that seem to belong to them."""
+    for text, value in (("12 4111111111111111", "4111111111111111"), ("ES91 2100 0418 4502 0005 1332 EUR", "ES91 2100 0418 4502 0005 1332"),
+                        ("4111 1111 1111 1111 27", "4111 1111 1111 1111"), ("555 123 4567 555 123 4568", "555 123 4567")):
+        changed, found = surrogates.replace_private(text, b"k")
+        assert value not in changed and text[found[0]["start"]:found[0]["end"]] == value and len(changed) == len(text)
+
+
 def test_text_model_beats_word_counts(spark):
     """Two made-up languages: the words before tell which one goes on."""
     def sentence(n):
