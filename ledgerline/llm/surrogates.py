@@ -7,6 +7,9 @@ values of that format. So the same value gets the same surrogate everywhere, whi
 keeps references between texts, and two values never get the same one, in a
 corpus of any size and without a table of what was seen. Without the key it cannot be
 undone. Given names are exchanged within lists by gender.
+
+Persons are found by a title or a frequent given name before their name. Every other
+mention of a name found in a text, or of a part of it, is replaced too.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text_batches import slices
+from ledgerline.session import new_work_dir
 
 ROUNDS = 8
 # Characters that replace each other. Everything else in a value stays as it is.
@@ -33,8 +37,11 @@ GIVEN = {
     "female": "Alice Anna Barbara Carmen Claudia Elena Emma Eva Helen Ingrid Isabel Jane Julia Laura Linda Lucia Maria Marie Mary Nina Olga Paula Sarah Sofia Susan".split(),
     "male": "Albert Andreas Antonio Carlos Daniel David Frank George Hans Ivan James John Jorge Juan Klaus Louis Marco Martin Michael Paul Peter Pierre Robert Thomas William".split(),
 }
-TITLES = {"Mr": "male", "Mrs": "female", "Ms": "female", "Herr": "male", "Frau": "female", "Monsieur": "male", "Madame": "female",
-          "Señor": "male", "Señora": "female", "Г-н": "male", "Г-жа": "female"}
+LISTED = {name: names for names in GIVEN.values() for name in names}
+TITLES = "Mr Mrs Ms Herr Frau Monsieur Madame Señor Señora Г-н Г-жа".split()
+CAPITAL = "[A-ZÀ-ÖØ-ÞĆČĎĞĚİŁŃŇŐŘŚŞŠŤŰŹŻŽΑ-ΩА-ЯЁ]"
+REST = r"[^\W\d_]+(?:['’-][^\W\d_]{2,})*"  # of a name, without a genitive ending
+FAMILY = f"{CAPITAL}(?:['’]{CAPITAL})?{REST}"
 
 _KINDS = {
     "email": r"(?<![\w.+-])[\w.+%-]+@(?:[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}",
@@ -44,19 +51,20 @@ _KINDS = {
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w]|[.-]\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w)",
-    "person": r"\b(?P<title>" + "|".join(TITLES) + r")\.? (?P<name>[^\W\d_][\w'’-]+(?: [^\W\d_][\w'’-]+)?)",
+    "person": rf"\b(?:(?:{'|'.join(TITLES)})\.? (?P<titled>(?:{FAMILY}|[^\W\d_]{REST})(?: {FAMILY})?)|(?P<named>(?:{'|'.join(LISTED)})(?: {FAMILY})+))",
 }
 DETECT = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
 # What else can begin where a value of a kind was rejected.
 OTHERWISE = {kind: re.compile("|".join(f"(?P<{k}>{p})" for k, p in _KINDS.items() if k != kind)) for kind in ("card", "iban")}
 SHORTEST = {"card": 13, "iban": 15}  # digits or letters
 DIGIT = re.compile("[0-9]")
+PERSON = re.compile("|".join([*TITLES, *(f"{name} " for name in LISTED)]))
 SECRET_NAMES = ("token", "secret", "passw", "key")
 
 
 def may_hold_private(text: str) -> bool:
     """A quick look that most texts fail; they hold nothing that ``DETECT`` could find."""
-    if "@" in text or DIGIT.search(text) or any(title in text for title in TITLES):
+    if "@" in text or DIGIT.search(text) or PERSON.search(text):
         return True
     lower = text.lower() if "=" in text or ":" in text else ""
     return any(name in lower for name in SECRET_NAMES)
@@ -99,8 +107,24 @@ def _iban_checked(value: str) -> str:
     return f"{value[:2]}{98 - int(''.join(str(int(c, 36)) for c in body)) % 97:02d}{value[4:]}"
 
 
+def _name(name: str, key: bytes) -> str:
+    """Another name, the same wherever it stands: listed ones stay in their list, all others outside the lists."""
+    if name in LISTED:
+        order = sorted(LISTED[name], key=lambda n: _number(key, "given", n))
+        return order[(order.index(name) + 1) % len(order)]
+    name = permute(name, key, "name")
+    while name in LISTED:
+        name = permute(name, key, "name")
+    return name
+
+
+def _digits_of(value: str) -> tuple[str, ...]:
+    """The hexadecimal digits that a value consists of, or all alphabets."""
+    return tuple(alphabet for alphabet, pattern in HEX.items() if pattern.fullmatch(value))[:1] or ALPHABETS
+
+
 @lru_cache(maxsize=100_000)
-def surrogate(value: str, kind: str, key: bytes, gender: str = "") -> str | None:
+def surrogate(value: str, kind: str, key: bytes) -> str | None:
     """The replacement of a detected value, or None if it is not of that kind after all."""
     if kind == "card":
         digits = re.sub(r"\D", "", value)
@@ -125,20 +149,16 @@ def surrogate(value: str, kind: str, key: bytes, gender: str = "") -> str | None
         changed = f"{permute(name, key, kind)}@{permute(parts[0], key, 'host')}.{parts[1]}"
         return changed.upper() if value.isupper() else changed
     if kind == "secret":
-        digits = tuple(alphabet for alphabet, pattern in HEX.items() if pattern.fullmatch(value))[:1]
-        return permute(value, key, kind, digits or ALPHABETS)
+        alphabets = _digits_of(value)
+        value = permute(value, key, kind, alphabets)
+        while _digits_of(value) != alphabets:  # would be the surrogate of a value with other digits
+            value = permute(value, key, kind, alphabets)
+        return value
     if kind == "phone" and value[0] == "+":
         country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
         return country + permute(value[len(country):], key, country)
     if kind == "person":
-        first, *last = value.split(" ")
-        names = GIVEN[gender]
-        if last and first in names:
-            order = sorted(names, key=lambda n: _number(key, gender, n))
-            first = order[(order.index(first) + 1) % len(order)]
-        elif last:
-            first = permute(first, key, gender)
-        return " ".join([first, *(permute(name, key, "family") for name in last)]) if last else permute(first, key, "family")
+        return " ".join(_name(name, key) for name in value.split(" "))
     return permute(value, key, kind)
 
 
@@ -148,6 +168,7 @@ def replace_private(text: str, key: bytes) -> tuple[str, list[dict]]:
         return text, []
     parts, at = [], 0
     found = _find(text, key)
+    found = sorted(found + _mentions(text, found, key), key=lambda one: one["start"])
     for one in found:
         parts += text[at:one["start"]], one["surrogate"]
         at = one["end"]
@@ -160,9 +181,9 @@ def _find(text: str, key: bytes) -> list[dict]:
     m = DETECT.search(text)
     while m:
         kind = next(k for k in _KINDS if m.groupdict().get(k))
-        group = {"secret": "secret_value", "person": "name"}.get(kind, kind)
+        group = {"secret": "secret_value", "person": "titled" if m.groupdict().get("titled") else "named"}.get(kind, kind)
         start, end = m.span(group)
-        new = surrogate(m[group], kind, key, TITLES.get(m.groupdict().get("title") or "", ""))
+        new = surrogate(m[group], kind, key)
         if new is None:
             for gap in reversed([g.start() for g in re.finditer("[ -]", m[group])]):
                 if sum(map(str.isalnum, m[group][:gap])) >= SHORTEST[kind]:
@@ -184,37 +205,77 @@ def _find(text: str, key: bytes) -> list[dict]:
     return found
 
 
-def replace_in_documents(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, the new ``text`` and the ``entities`` replaced in it.
+def _mentions(text: str, found: list[dict], key: bytes) -> list[dict]:
+    """All other places where the persons in ``found`` are named, in full or in part."""
+    names = {name for one in found if one["kind"] == "person" for name in text[one["start"]:one["end"]].split(" ") if name[0].isupper()}
+    if not names:
+        return []
+    one_name = "(?:" + "|".join(map(re.escape, sorted(names, key=lambda name: (-len(name), name)))) + r")(?!\w)"
+    more, at = [], 0
+    pattern = re.compile(rf"(?<!\w){one_name}(?: {one_name})*")
+    for start, end in [*((one["start"], one["end"]) for one in found), (len(text), len(text))]:
+        more += [{"kind": "person", "start": m.start(), "end": m.end(), "surrogate": surrogate(m[0], "person", key)} for m in pattern.finditer(text, at, start)]
+        at = end
+    return more
+
+
+def _digest(value: str, kind: str, key: bytes) -> bytes:
+    """A keyed digest of a value; the case of mail addresses does not count."""
+    return hmac.new(key, (value.lower() if kind == "email" else value).encode(), sha256).digest()
 
-    Null texts stay null, texts without personal data stay as they are, and
-    repeated rows get the same surrogates. Extra columns are left out.
-    """
-    entity = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("surrogate", pa.string())]))
+
+def replace_with_digests(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """As ``replace_in_documents``, with a keyed digest of the replaced ``value`` in each entity."""
+    entity = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("surrogate", pa.string()), ("value", pa.binary())]))
+
+    def replace(text: str | None) -> tuple[str | None, list[dict]]:
+        if text is None:
+            return None, []
+        new, found = replace_private(text, key)
+        return new, [one | {"value": _digest(text[one["start"]:one["end"]], one["kind"], key)} for one in found]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            done = [replace_private(t, key) if t is not None else (None, []) for t in rows.column(1).to_pylist()]
+            done = [replace(t) for t in rows.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([t for t, _ in done], pa.string()), pa.array([e for _, e in done], entity)], ["id", "text", "entities"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, text string, entities array<struct<kind:string,start:int,end:int,surrogate:string>>")
+    fields = "kind:string,start:int,end:int,surrogate:string,value:binary"
+    return (rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, text string, entities array<struct<{fields}>>")
             .withColumnRenamed("id", id_col))
 
 
-def collisions(docs: DataFrame, replaced: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Surrogates that stand for more than one value; a check that finds none.
+def without_digests(replaced: DataFrame) -> DataFrame:
+    """The result of ``replace_with_digests`` without the digests."""
+    return replaced.withColumn("entities", F.transform("entities", lambda e: e.dropFields("value")))
+
+
+def replace_in_documents(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, the new ``text`` and the ``entities`` replaced in it.
 
-    Needs unique ids. Values are compared in lower case, by digest.
+    Null texts stay null, texts without personal data stay as they are, and
+    repeated rows get the same surrogates. Extra columns are left out.
     """
-    spans = replaced.select(id_col, F.explode("entities").alias("e")).join(docs.select(id_col, F.col(text_col).alias("before")), id_col)
-    value = F.sha2(F.lower(F.substring("before", F.col("e.start") + 1, F.col("e.end") - F.col("e.start"))), 256)
-    return (spans.select("e.kind", F.lower("e.surrogate").alias("surrogate"), value.alias("value")).distinct()
+    return without_digests(replace_with_digests(docs, key, id_col, text_col))
+
+
+def collisions(replaced: DataFrame) -> DataFrame:
+    """Surrogates in the result of ``replace_with_digests`` that stand for more than one value; a check that finds none."""
+    spans = replaced.select(F.explode("entities").alias("e"))
+    surrogate = F.when(F.col("e.kind") == "email", F.lower("e.surrogate")).otherwise(F.col("e.surrogate"))
+    return (spans.select("e.kind", surrogate.alias("surrogate"), "e.value").distinct()
             .groupBy("kind", "surrogate").agg(F.count("*").alias("values")).where("values > 1"))
 
 
 def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents with personal data replaced, under the key that the session setting names."""
+    """All documents with personal data replaced, under the key that the session setting names.
+
+    Fails if two values got the same surrogate.
+    """
     key = spark.conf.get("spark.ledgerline.surrogate.key", "set spark.ledgerline.surrogate.key to a secret of your own")
-    replaced = replace_in_documents(spark.read.parquet(f"{tables}/documents.parquet"), key.encode())
-    return replaced.withColumn("n_entities", F.size("entities").cast("long"))
+    docs, folder = spark.read.parquet(f"{tables}/documents.parquet"), new_work_dir(spark, "surrogates")
+    replace_with_digests(docs, key.encode()).write.parquet(f"{folder}/replaced")
+    replaced = spark.read.parquet(f"{folder}/replaced")
+    if not collisions(replaced).isEmpty():
+        raise ValueError("two values have the same surrogate")
+    return without_digests(replaced).withColumn("n_entities", F.size("entities").cast("long"))

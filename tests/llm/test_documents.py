@@ -187,6 +187,24 @@ def test_surrogates_inside_rejected_matches():
         assert value not in changed and text[found[0]["start"]:found[0]["end"]] == value and len(changed) == len(text)
 
 
+def test_surrogates_of_all_mentions_of_a_person(spark):
+    """Made-up persons, with and without titles."""
+    text = "Kern came. Frau Anna Kern said no. Anna Kern's car and Kern, too. Then Peter Holm left, and Holm slept. Kernel."
+    changed, found = surrogates.replace_private(text, b"k")
+    assert not re.search(r"\b(Anna|Kern|Peter|Holm)\b", changed) and changed.endswith(" slept. Kernel.") and " said no. " in changed
+    spans = collections.defaultdict(set)
+    for one in found:
+        spans[text[one["start"]:one["end"]]].add(one["surrogate"])
+    assert set(spans) == {"Kern", "Anna Kern", "Peter Holm", "Holm"} and all(len(names) == 1 for names in spans.values())
+    assert min(spans["Anna Kern"]).endswith(" " + min(spans["Kern"]))
+    names = [a + b + c + d for a in "BDKLMPR" for b in "aeiou" for c in "lnrs" for d in "aeiou"] + [n for names in surrogates.GIVEN.values() for n in names]
+    people = spark.createDataFrame([(n, f"{title} {name} Kern") for n, name in enumerate(names) for title in [("Herr", "Frau")[n % 2]]], "doc_id long, text string")
+    replaced = surrogates.replace_with_digests(people, b"k")
+    assert replaced.where("size(entities) = 1").count() == len(names) and surrogates.collisions(replaced).isEmpty()
+    same = replaced.withColumn("entities", F.expr("transform(entities, e -> struct(e.kind, e.start, e.end, 'X' as surrogate, e.value))"))
+    assert surrogates.collisions(same).count() == 1
+
+
 def test_text_model_beats_word_counts(spark):
     """Two made-up languages: the words before tell which one goes on."""
     def sentence(n):
