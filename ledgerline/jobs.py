@@ -20,8 +20,9 @@ from .operators.dedup import dedup_by_priority as _dedup_by_priority
 from .operators.dedup import dedup_lookup as _dedup_lookup
 from .operators.joins import join_hierarchy as _join_hierarchy
 from .operators.joins import rows_without_parent
+from .operators.linking import linked_customers as _linked_customers
 from .operators.upsert import changed_rows
-from .plans import feed_audit, reports, star
+from .plans import feed_audit, maintenance, reports, screening, star
 from .plans.sql_reports import (call_daily_transaction, register_report_functions,
                                 register_warehouse_views)
 from .plans.versioned import VersionedTables
@@ -42,6 +43,9 @@ QUARTER_START = dt.date(2024, 1, 1)
 QUARTER_END = dt.date(2024, 3, 31)
 HALF_YEAR_START = dt.date(2024, 7, 1)
 HALF_YEAR_END = dt.date(2024, 12, 31)
+# When the account table was read for the last full load, and when it is read again.
+ACCOUNTS_READ = "2025-01-01"
+ACCOUNTS_READ_AGAIN = "2025-02-01"
 
 UNION_COLUMNS = ["source_rank", "position", "transaction_id", "account_id",
                  "transaction_date", "amount", "transaction_type", "branch_id"]
@@ -531,3 +535,68 @@ def reports_from_sql(spark: SparkSession, root: str) -> DataFrame:
     register_report_functions(spark)
     register_report_functions(spark)
     return call_daily_transaction(spark, QUARTER_START, QUARTER_END)
+
+
+def linked_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of customers that share an email, or name and address, directly or through others."""
+    return _linked_customers(read_source(spark, root, "bank_customer"))
+
+
+def unusual_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that this load adds and that are far larger than their account's typical one."""
+    return screening.unusual_transactions(join_semi_valid(spark, root), read_source(spark, root, "wh_transaction"))
+
+
+def _warehouse_with_accounts(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse whose account dimension holds the accounts of the last full load."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    warehouse.start_with("DimAccount", dim_account(spark, root), {maintenance.READ_UP_TO: f"{ACCOUNTS_READ} 00:00:00"})
+    return warehouse
+
+
+def load_changed_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The account dimension after loading only what changed since the last full load."""
+    warehouse = _warehouse_with_accounts(spark, root)
+    accounts, customers = _read(spark, root, "bank_account_next", "bank_customer")
+    maintenance.load_changed_accounts(warehouse, accounts, customers)
+    return warehouse.read("DimAccount")
+
+
+def reconcile_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """What an incremental load missed in the account dimension, which is then repaired."""
+    warehouse = _warehouse_with_accounts(spark, root)
+    accounts, customers = _read(spark, root, "bank_account_next", "bank_customer")
+    maintenance.load_changed_accounts(warehouse, accounts, customers)
+    return maintenance.reconcile_accounts(warehouse, accounts, customers)
+
+
+def release_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Retry the quarantined transactions against the account table as it is a month later."""
+    warehouse = new_warehouse(spark, root)
+    _, orphans = star.split_orphans(_flagged_fact(spark, root))
+    warehouse.set_aside(orphans)
+    accounts, branches = _read(spark, root, "bank_account_next", "bank_branch")
+    return maintenance.release_quarantine(warehouse, accounts, branches)
+
+
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each account over two reads of the account table."""
+    history = VersionedTables(spark, new_work_dir(spark, "history"))
+    first, second = _read(spark, root, "bank_account", "bank_account_next")
+    table = spark.createDataFrame([], star.dim_account(first).schema).selectExpr(
+        "*", "cast(null as date) as ValidFrom", "cast(null as date) as ValidTo")
+    for accounts, day in ((first, ACCOUNTS_READ), (second, ACCOUNTS_READ_AGAIN)):
+        table = history.replace("AccountHistory", maintenance.next_account_versions(table, accounts, day))
+    return table.select("AccountID", "ValidFrom", "ValidTo", F.col("ValidTo").isNull().alias("IsCurrent"),
+                        "CustomerID", "AccountType", "Balance", "DateOpened", "Status")
+
+
+def warehouse_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The states of all warehouse tables before and after one full load."""
+    warehouse = new_warehouse(spark, root)
+    warehouse.create_tables()
+    run_etl_into(spark, root, warehouse)
+    for table, folders in warehouse.leftovers().items():
+        if folders:
+            log.warning("%s: no state uses %s", table, folders)
+    return warehouse.versions()

@@ -118,10 +118,9 @@ def fact_from_winners(winners: DataFrame, lookup: DataFrame, strict: bool = True
     if strict:
         message = F.concat(F.lit("unreadable amount for transaction "),
                            F.col("transaction_id").cast("string"))
-        rows = rows.withColumn(
-            "amount",
-            F.when(F.col("amount_invalid"), F.raise_error(message).cast("decimal(18,2)"))
-            .otherwise(F.col("amount")))
+        # A filter, as for dates: consumers that never read the amount must fail too.
+        rows = rows.where(F.when(F.col("amount_invalid"), F.raise_error(message).cast("boolean"))
+                          .otherwise(F.lit(True)))
     fact = attach_owner(rows, lookup)
     return fact.select(*[
         F.col(src).cast(FACT_TRANSACTION.schema[dst].dataType).alias(dst)

@@ -29,6 +29,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "bank_account": _schema(
         ("account_id", BIGINT), ("customer_id", BIGINT), ("account_type", STRING),
         ("balance", MONEY), ("date_opened", DATE), ("status", STRING)),
+    # The account table as a later read finds it, with the time of each row's last change.
+    "bank_account_next": _schema(
+        ("account_id", BIGINT), ("customer_id", BIGINT), ("account_type", STRING),
+        ("balance", MONEY), ("date_opened", DATE), ("status", STRING),
+        ("last_changed", T.TimestampNTZType())),
     "bank_branch": _schema(
         ("branch_id", BIGINT), ("branch_name", STRING), ("branch_location", STRING)),
     "txn_db": _schema(

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ledgerline import jobs
-from ledgerline.operators import audits_sql
-from ledgerline.plans import reports_sql, star_sql
+from ledgerline.operators import audits_sql, linking
+from ledgerline.plans import maintenance, reports_sql, screening, star_sql
 
 from .conftest import assert_same_rows
 
@@ -69,6 +69,12 @@ CASES = [
     ("agg_date_bounds", jobs.agg_date_bounds, reports_sql.AGG_DATE_BOUNDS_SQL),
     ("upsert_by_key", jobs.upsert_by_key, star_sql.UPSERT_BY_KEY_SQL),
     ("sink_replace", jobs.sink_replace, star_sql.SINK_REPLACE_SQL),
+    ("linked_customers", jobs.linked_customers, linking.LINKED_CUSTOMERS_SQL),
+    ("unusual_transactions", jobs.unusual_transactions, screening.UNUSUAL_TRANSACTIONS_SQL),
+    ("load_changed_accounts", jobs.load_changed_accounts, maintenance.LOAD_CHANGED_ACCOUNTS_SQL),
+    ("reconcile_accounts", jobs.reconcile_accounts, maintenance.RECONCILE_ACCOUNTS_SQL),
+    ("release_quarantine", jobs.release_quarantine, maintenance.RELEASE_QUARANTINE_SQL),
+    ("account_history", jobs.account_history, maintenance.ACCOUNT_HISTORY_SQL),
     ("run_etl", jobs.run_etl, star_sql.RUN_ETL_SQL),
     ("load_warehouse", jobs.load_warehouse, star_sql.LOAD_WAREHOUSE_SQL),
     ("daily_transactions_after_load", jobs.daily_transactions_after_load,
