@@ -4,10 +4,8 @@ Tokens of both end at the same byte here and there. These shared ends cut a text
 into the smallest groups of tokens that cover the same bytes. They are found by divide and
 conquer: the shared end nearest to the middle of a stretch is located by bisection, then both halves are
 searched in the same way; a stretch without one is a group. No token is looked at twice, as
-what has been searched around the middle belongs to neither half.
-
-Both tokenizers begin a token at a space that follows something other than white space. A text
-is cut there first, and each distinct part is encoded and aligned once per task.
+what has been searched around the middle belongs to neither half. All stretches of many texts
+take each step together, in numpy.
 
 Two tokens are linked if they share a group. How many documents link a pair is counted over
 the whole corpus. A bounded number of pairs makes up most of all links; their counts go to every task. The others, none of which
@@ -16,144 +14,143 @@ is frequent, are joined.
 
 from __future__ import annotations
 
+import base64
 import os
-from array import array
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.text_batches import Memo, slices
-from ledgerline.llm.token_counts import pieces
+from ledgerline.llm.text_batches import slices
 from ledgerline.session import new_work_dir
 
+# How byte-level vocabularies of this kind cut a text into words before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MARK = "▁"            # stands for a space in SentencePiece vocabularies
 FREQUENT = 1 << 20    # pairs that are more than one in so many of all links are sent to every task
-KNOWN_PARTS = 200_000
+LARGE_GROUP = 4096    # links of a group from which on equal tokens are counted first
+SLICE_BYTES = 1 << 20
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs array<bigint>, times array<bigint>"
 
 
-def shared_ends(first: list[int], second: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of each side end at or before every shared end, in order; both lists ascend."""
-    found, todo = [], [(0, len(first))]
-    while todo:
-        low, high = todo.pop()
-        middle = (low + high) // 2
-        for step in range(high - low):  # outwards from the middle
-            at = middle - (step + 1) // 2 if step % 2 else middle + step // 2
-            other = bisect_left(second, first[at])
-            if other < len(second) and second[other] == first[at]:
-                found.append((at + 1, other + 1))
-                todo += [(low, middle - (step + 1) // 2), (middle + step // 2 + 1, high)]
-                break
-    return sorted(found)
+def shared_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the values that two ascending arrays share."""
+    found = [np.zeros(0, np.int64)]
+    low, high, step = np.array([0]), np.array([len(first)]), np.array([0])
+    while len(second):
+        open_ = step < high - low
+        low, high, step = low[open_], high[open_], step[open_]
+        if not len(low):
+            break
+        # Every stretch looks one place further from its middle, to the left and to the right by turns.
+        middle, away = (low + high) // 2, (step + 1) // 2
+        at = np.where(step % 2, middle - away, middle + away)
+        other = np.minimum(np.searchsorted(second, first[at]), len(second) - 1)
+        hit = second[other] == first[at]
+        found.append(at[hit])
+        left, right = (middle - away)[hit], (middle + step // 2 + 1)[hit]
+        low, high = np.concatenate((low[~hit], low[hit], right)), np.concatenate((high[~hit], left, high[hit]))
+        step = np.concatenate((step[~hit] + 1, np.zeros(2 * len(left), np.int64)))
+    places = np.sort(np.concatenate(found))
+    return places, np.searchsorted(second, first[places])
+
+
+def _lists(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and where each text's begin."""
+    return np.concatenate([np.zeros(0, np.int64), *ids]), np.concatenate(([0], np.cumsum([len(one) for one in ids], dtype=np.int64)))
+
+
+def _joined(values: pa.Array, bounds: np.ndarray, between: str) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values), between)
 
 
 class _Aligner:
-    """Encodes parts of texts with both tokenizers and remembers their groups."""
+    """Encodes texts with both tokenizers and aligns their tokens."""
 
-    def __init__(self, first_model: bytes, second_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+    def __init__(self, ranks: bytes, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer, decoders
-
-        self.first = Tokenizer.from_str(first_model.decode())
-        self.first.no_padding()
-        self.first.no_truncation()
-        self.first.encode_special_tokens = True  # inside a text they are plain text
-        self.second = SentencePieceProcessor(model_proto=second_model)
-        letters = {letter: code for code, letter in _byte_letters().items()}
-        self.first_bytes = {i: bytes(letters[c] for c in token) for token, i in self.first.get_vocab(with_added_tokens=False).items() if set(token) <= letters.keys()}
-        names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        from tiktoken import Encoding
+
+        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.first = Encoding("byte-level", pat_str=WORDS, mergeable_ranks=tokens, special_tokens={})
+        self.second = SentencePieceProcessor(model_proto=pieces)
+        self.first_bytes = [b""] * (max(tokens.values()) + 1)
+        for token, rank in tokens.items():
+            self.first_bytes[rank] = token
+        names = map(self.second.id_to_piece, range(self.second.get_piece_size()))
         self.second_bytes = [bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace(MARK, " ").encode() for i, name in enumerate(names)]
-        self.known = Memo(KNOWN_PARTS)
-
-    def learn(self, parts: list[str]) -> None:
-        """Align some new parts; each begins with a space."""
-        encoded = self.first.encode_batch_fast(parts, add_special_tokens=False)
-        for part, a, b in zip(parts, encoded, self.second.encode([part[1:] for part in parts], num_threads=1)):
-            # The model adds the space itself, but not to nothing.
-            self.known[part] = self._align(part.encode(), a.ids, b or [self.second.piece_to_id(MARK)])
-
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> tuple | None:
-        """Tokens, groups and links of a part, its groups as text, and its linked pairs with their numbers; null if the tokens differ from the text."""
-        of_a, of_b = [self.first_bytes.get(i, b"") for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(of_a) != text or b"".join(of_b) != text:
-            return None
-        groups, pairs, start, other, links = [], Counter(), 0, 0, 0
-        for end, other_end in shared_ends(list(accumulate(map(len, of_a))), list(accumulate(map(len, of_b)))):
-            left, right = a[start:end], b[other:other_end]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            links += len(left) * len(right)
-            many = Counter(right).items()
-            for i, n in Counter(left).items():
-                for j, m in many:
-                    pairs[i << 32 | j] += n * m
-            start, other = end, other_end
-        return len(a), len(b), len(groups), links, ";".join(groups), array("q", (x for pair in pairs.items() for x in pair)).tobytes()
+        self.sizes = [np.array([len(token) for token in table]) for table in (self.first_bytes, self.second_bytes)]
+
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Both tokenizers' ids of every text after a space; none if they do not join to the text again."""
+        firsts, seconds = [], []
+        for text, second in zip(texts, self.second.encode([text or "" for text in texts], num_threads=1)):
+            plain = " " + text if text else ""
+            first = self.first.encode_ordinary(plain)
+            same = plain.encode() == b"".join([self.first_bytes[i] for i in first]) == b"".join([self.second_bytes[i] for i in second])
+            firsts.append(np.array(first if same else [], np.int64))
+            seconds.append(np.array(second if same else [], np.int64))
+        return firsts, seconds
 
     def documents(self, texts: list[str | None]) -> pa.RecordBatch:
         """One row of ``ALIGNED`` per text."""
-        self.known.trim()
-        known = self.known
-        cut = [pieces(" " + text) if text and MARK not in text else [] for text in texts]
-        # Text that starts with a space is cut there too, into nothing and the rest.
-        cut = [parts[1:] if parts and not parts[0] else parts for parts in cut]
-        new = list({part for parts in cut for part in parts if part not in known})
-        if new:
-            self.learn(new)
-        totals, groups, links, sizes, counts = [], [], [], [], []
-        for number, parts in enumerate(cut):
-            total = [0, 0, 0, 0]
-            found = [(known[part], n) for part, n in Counter(parts).items()]
-            if any(one is None for one, _ in found):
-                found = parts = []
-            for one, n in found:
-                for k in range(4):
-                    total[k] += n * one[k]
-                links.append(one[5])
-                sizes.append(number)
-                counts.append(n)
-            totals.append(total)
-            groups.append(";".join([known[part][4] for part in parts]))
-        flat = np.frombuffer(b"".join(links), np.int64).reshape(-1, 2)
-        lengths = np.fromiter(map(len, links), np.int64, len(links)) // 16
-        owner, times = np.repeat(np.array(sizes, np.int64), lengths), np.repeat(np.array(counts, np.int64), lengths) * flat[:, 1]
-        order = np.lexsort((flat[:, 0], owner))
-        pairs, owner, times = flat[order, 0], owner[order], times[order]
-        starts = np.flatnonzero(np.concatenate(([True], (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])))[:len(pairs)])
-        offsets = pa.array(np.searchsorted(owner[starts], np.arange(len(texts) + 1)).astype(np.int32))
-        times = np.add.reduceat(times, starts) if len(starts) else times
-        numbers = np.array(totals, np.int64).reshape(-1, 4)
-        return pa.RecordBatch.from_arrays(
-            [*map(pa.array, numbers.T), pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(pairs[starts])),
-             pa.ListArray.from_arrays(offsets, pa.array(times))], ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
-
-
-def _byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in byte-level vocabularies: printable Latin-1 as it is, the others from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [code for code in range(256) if code not in plain]
-    return {code: chr(code) for code in plain} | {code: chr(256 + k) for k, code in enumerate(others)}
+        (a, a_texts), (b, b_texts) = map(_lists, self.encode(texts))
+        # All texts are searched as one; they end at shared ends too.
+        a_cuts, b_cuts = shared_ends(np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b]))
+        a_bounds, b_bounds = np.concatenate(([0], a_cuts + 1)), np.concatenate(([0], b_cuts + 1))
+        texts_bounds = np.searchsorted(a_bounds, a_texts)
+        n_a, n_b = np.diff(a_bounds), np.diff(b_bounds)
+        links = np.concatenate(([0], np.cumsum(n_a * n_b)))
+        sides = [_joined(pa.array(ids).cast(pa.string()), bounds, ",") for ids, bounds in ((a, a_bounds), (b, b_bounds))]
+        groups = _joined(pc.binary_join_element_wise(*sides, "|"), texts_bounds, ";")
+        pairs, times, offsets = self._pairs(a, b, a_bounds, b_bounds, np.repeat(np.arange(len(texts)), np.diff(texts_bounds)), len(texts))
+        numbers = [np.diff(a_texts), np.diff(b_texts), np.diff(texts_bounds), np.diff(links[texts_bounds])]
+        return pa.RecordBatch.from_arrays([*map(pa.array, numbers), groups, pa.ListArray.from_arrays(offsets, pa.array(pairs)),
+                                           pa.ListArray.from_arrays(offsets, pa.array(times))], ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
+
+    def _pairs(self, a: np.ndarray, b: np.ndarray, a_bounds: np.ndarray, b_bounds: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The distinct linked pairs of every text, how often each is linked, and where each text's begin; ``text`` names each group's."""
+        n_a, n_b = np.diff(a_bounds), np.diff(b_bounds)
+        large = n_a * n_b > LARGE_GROUP
+        bits = [len(sizes).bit_length() for sizes in self.sizes]
+
+        def key(number: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            return (number << bits[0] | first) << bits[1] | second
+
+        repeats = np.repeat(np.where(large, 0, n_b), n_a)  # of every first token: once for each second one of its group
+        group = np.repeat(np.repeat(np.arange(len(n_a)), n_a), repeats)
+        within = np.arange(len(group)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
+        keys, times = [key(text[group], np.repeat(a, repeats), b[b_bounds[group] + within])], [np.ones(len(group), np.int64)]
+        for one in np.flatnonzero(large):
+            (first, n), (second, m) = (np.unique(ids[bounds[one]:bounds[one + 1]], return_counts=True) for ids, bounds in ((a, a_bounds), (b, b_bounds)))
+            keys.append(key(text[one], first[:, None], second).ravel())
+            times.append(np.outer(n, m).ravel())
+        keys, times = np.concatenate(keys), np.concatenate(times)
+        if large.any():
+            order = np.argsort(keys)
+            keys, times = keys[order], times[order]
+        else:
+            keys.sort()
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, times = keys[starts], np.add.reduceat(times, starts) if len(starts) else times
+        offsets = pa.array(np.searchsorted(keys, np.arange(texts + 1) << sum(bits)).astype(np.int32))
+        return (keys >> bits[1] & (1 << bits[0]) - 1) << 32 | keys & (1 << bits[1]) - 1, times, offsets
 
 
 @lru_cache(maxsize=2)
-def _aligner(first_model: bytes, second_model: bytes) -> _Aligner:
-    return _Aligner(first_model, second_model)
+def _aligner(ranks: bytes, pieces: bytes) -> _Aligner:
+    return _Aligner(ranks, pieces)
 
 
 def align_tokens(docs: DataFrame, first_path: str, second_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and the aligned tokens of every text: tokens of both sides, groups, links, and all groups written out.
 
-    ``first_path`` is a byte-level tokenizer in JSON that cuts words at spaces, ``second_path`` a SentencePiece model that
-    leaves texts as they are. Both encode the text after one space, without special tokens. ``groups`` reads
+    ``first_path`` holds the ranks of a byte-level vocabulary (a token in base64 and its id per line), ``second_path`` a SentencePiece model. Both encode the text after one space, without special tokens. ``groups`` reads
     ``a1,a2|b1;a3|b2,b3``; ``pairs`` holds the distinct linked pairs (the first id times 2^32, plus the second), ``times`` how often each
     is linked. Texts that are null, empty, or differ from their joined tokens have zeros and no groups. Repeated
     rows are aligned alike, extra columns are left out.
@@ -166,7 +163,7 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str, id_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*models.value)
-        for rows in slices(batches, 1 << 21):
+        for rows in slices(batches, SLICE_BYTES):
             found = aligner.documents(rows.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([rows.column(0), *found.columns], ["id", *found.schema.names])
 
@@ -227,6 +224,6 @@ def score_links(aligned: DataFrame) -> DataFrame:
 def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
     """How the tokens of two public tokenizers correspond in every document, with a digest of the groups."""
     folder = os.environ["TOKENIZER_DIR"]
-    aligned = align_tokens(spark.read.parquet(f"{tables}/documents.parquet"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    aligned = align_tokens(spark.read.parquet(f"{tables}/documents.parquet"), os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))

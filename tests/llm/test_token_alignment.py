@@ -6,23 +6,26 @@ import collections
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm import token_alignment
 from ledgerline.llm.token_alignment import align_tokens, score_links, shared_ends
 
 
-def paths() -> list[str]:
-    return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+def path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+MODELS = path("byte_bpe_50k.tiktoken"), path("piece_bpe_32k.model")
 
 
 def brute_force(texts):
     """Whole texts encoded at once; groups found by comparing the sets of token ends."""
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
-    from tokenizers.pre_tokenizers import ByteLevel
 
-    first, second = Tokenizer.from_file(paths()[0]), SentencePieceProcessor(model_file=paths()[1])
+    first, second = Tokenizer.from_file(path("byte_bpe_50k.json")), SentencePieceProcessor(model_file=MODELS[1])
     first.encode_special_tokens = True
     rows, documents = [], collections.Counter()
     for text in texts:
@@ -71,9 +74,9 @@ def test_equals_whole_texts(spark, monkeypatch):
     want = brute_force(texts)
     for frequent in (token_alignment.FREQUENT, 50, 0.5):  # all pairs are sent to the tasks, then some, then none
         monkeypatch.setattr(token_alignment, "FREQUENT", frequent)
-        scored = score_links(align_tokens(docs, *paths()))
+        scored = score_links(align_tokens(docs, *MODELS))
         assert sorted(map(tuple, scored.select(*columns).collect())) == want
-    empty = score_links(align_tokens(docs.limit(0), *paths()))
+    empty = score_links(align_tokens(docs.limit(0), *MODELS))
     assert empty.count() == 0 and empty.columns[0] == "doc_id"
     assert scored.where(F.col("doc_id").isin(60, 61, 65)).agg(F.sum("n_a")).first()[0] == 0
 
@@ -81,5 +84,15 @@ def test_equals_whole_texts(spark, monkeypatch):
 def test_shared_ends():
     pick = random.Random(2)
     for size in range(60):
-        a, b = (sorted({*pick.sample(range(100), size), 100}) for _ in range(2))
-        assert [a[i - 1] for i, _ in shared_ends(a, b)] == sorted(set(a) & set(b)) == [b[j - 1] for _, j in shared_ends(a, b)]
+        a, b = (sorted(pick.sample(range(100), size)) for _ in range(2))
+        at, other = shared_ends(np.array(a, int), np.array(b, int))
+        assert [a[i] for i in at] == sorted(set(a) & set(b)) == [b[j] for j in other]
+
+
+def test_large_groups(monkeypatch):
+    """Equal tokens are counted first in large groups; the links stay the same."""
+    aligner = token_alignment._aligner(*(open(model, "rb").read() for model in MODELS))
+    texts = ["日本語の😀👩‍👩‍👧 text" * 9, None, "internationalisation x" * 5]
+    plain = aligner.documents(texts)
+    monkeypatch.setattr(token_alignment, "LARGE_GROUP", 1)
+    assert aligner.documents(texts).equals(plain)
