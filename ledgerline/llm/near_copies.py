@@ -2,23 +2,22 @@
 
 Each distinct set of word shingles gets a MinHash signature. The signatures are
 sorted in ``TREES`` orders, each beginning with other hashes. Texts that share the first
-``DEPTH`` hashes of an order lie in one region, where two kinds of candidates
-are taken: neighbours in the order, which share the longest prefixes, and for
-every member the region's hubs, the members that most other texts share regions with:
-copies of one text can differ more from each other than from its middle. A crowded
-region is cut at deeper prefixes before neighbours are looked for, so no task
-has to order all copies of a text. The number of these candidates is proportional to the
-number of texts, however large the groups are; nobody compares all pairs of a group.
-
-Candidates are confirmed on their whole shingle sets. Linked texts are then joined into
-components, by passing on the smallest id.
-
-This finds most links, but not those of texts that resemble no hub and no neighbour. So
-a second search joins the components by their texts' rarest shingles: two similar sets
-always share one of the first quarter of their shingles, in any order that is the same for
-all sets. Shingles that occur within one component only are left out, so a
-large group of copies is not compared with itself again. Shingles of common templates
-and passages come last in the order, so texts do not meet by those alone.
+``DEPTH`` hashes of an order lie in one region. A region's hubs are the members that most
+other texts share regions with: copies of one text can differ more from each other than
+from its middle. Three searches follow. Each confirms its candidates on their whole shingle sets,
+joins linked texts into components, and leaves to the next only pairs of different components:
+
+1. Every text is compared with the hub that it resembles most. That joins most copies, at one
+   comparison per text.
+2. Then with further hubs, and with its neighbours in the orders, which share the longest
+   prefixes. A crowded region is cut at deeper prefixes first, so no task has to order all
+   copies of a text.
+3. At last the components are joined by their texts' rarest shingles: two similar sets
+   always share one of the first quarter of their shingles, in any order that is the same for
+   all sets. Shingles that occur within one component only are left out. Shingles of common
+   templates and passages come last in the order, so texts do not meet by those alone.
+
+The number of pairs in the first two searches is proportional to the number of texts, however large the groups are.
 
 Words are runs of anything but ASCII white space, A to Z in lower case. A text
 with fewer than five words is one shingle, one without words is linked with nothing.
@@ -134,47 +133,68 @@ class _Steps:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
 
-def candidates(sets: DataFrame, steps: _Steps) -> DataFrame:
-    """Pairs ``a`` < ``b`` of sets (``id``, ``signature``) that are likely to be similar."""
+def regions(sets: DataFrame, steps: _Steps) -> DataFrame:
+    """Where each set (``id``, ``signature``) lies in the orders: ``id``, ``region``, ``deeper``, ``members``, ``known`` and ``at_home``.
+
+    Regions of one member are left out. A set is at home in its most crowded region; ``known`` adds up the members of all of them.
+    """
     twice = F.concat("signature", "signature")
     orders = F.array(*[F.struct(F.xxhash64(F.lit(tree), F.slice(twice, DEPTH * tree + 1, DEPTH)).alias("region"),
                                 F.slice(twice, DEPTH * tree + 1 + DEPTH, DEEPEST - DEPTH).alias("deeper")) for tree in range(TREES)])
     rows = sets.select("id", F.explode(orders).alias("o")).select("id", "o.region", "o.deeper")
-    regions = steps.keep(rows.groupBy("region").agg(F.count("*").alias("members")).where("members > 1"), "regions")
-    shared = steps.keep(rows.join(regions, "region"), "shared")
-
-    # Everyone is compared with the first hub of all its regions, and with all hubs of its most crowded one.
+    crowds = steps.keep(rows.groupBy("region").agg(F.count("*").alias("members")).where("members > 1"), "regions")
+    shared = steps.keep(rows.join(crowds, "region"), "shared")
     known = shared.groupBy("id").agg(F.sum("members").alias("known"), F.max(F.struct("members", "region")).alias("home"))
-    placed = steps.keep(shared.select("id", "region").join(known, "id")
-                        .select("id", "region", "known", (F.col("home.region") == F.col("region")).alias("at_home")), "placed")
+    return steps.keep(shared.join(known, "id").select("id", "region", "deeper", "members", "known", (F.col("home.region") == F.col("region")).alias("at_home")), "placed")
+
+
+def _hubs(placed: DataFrame, most: int) -> DataFrame:
+    """The ``most`` members of every region that most other sets share regions with."""
     first = Window.partitionBy("region").orderBy(F.desc("known"), "id")
-    hubs = (placed.withColumn("place", F.row_number().over(first)).where(F.col("place") <= HUBS)
-            .select("region", F.col("id").alias("other"), "place"))
-    hubs = steps.keep(hubs, "hubs")
-    to_hub = placed.join(hubs, "region").where("at_home or place = 1").select("id", "other")
+    return placed.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most)
+
+
+def closest_hubs(placed: DataFrame, sets: DataFrame, steps: _Steps) -> DataFrame:
+    """One pair ``a``, ``b`` per set: with the one among the first hubs of its regions that it resembles most."""
+    hubs = _hubs(placed, 1).select("region", F.col("id").alias("b"))
+    pairs = steps.keep(placed.join(hubs, (placed["region"] == hubs["region"]) & (F.col("id") != F.col("b"))).select(F.col("id").alias("a"), "b").distinct(), "pairs-hubs")
+    return _alike(pairs, sets, LIKELY).groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def region_pairs(placed: DataFrame, labels: DataFrame, steps: _Steps) -> DataFrame:
+    """Pairs ``a`` < ``b`` of sets with different ``labels`` (``id``, ``label``) that are hubs or neighbours in a region.
+
+    Everyone is compared with the first hub of all its regions, and with all hubs of its home.
+    """
+    placed = steps.keep(placed.join(labels, "id"), "placed-labels")
+    hubs = steps.keep(_hubs(placed, HUBS).select("region", F.col("id").alias("other"), F.col("label").alias("other_label"), "place"), "hubs")
+    to_hub = (placed.join(hubs, (placed["region"] == hubs["region"]) & (F.col("label") != F.col("other_label")) & (F.col("at_home") | (F.col("place") == 1)))
+              .select("id", "other"))
 
     # One more hash for every fourfold crowd: the more texts there are, the more alike are those that meet.
     levels = F.greatest(F.lit(0), F.least(F.lit(DEEPEST - DEPTH), F.ceil(F.log(4.0, F.col("members") / CROWDED)))).cast("int")
-    part = shared.withColumn("part", F.xxhash64("region", F.slice("deeper", F.lit(1), levels)))
+    part = placed.withColumn("part", F.xxhash64("region", F.slice("deeper", F.lit(1), levels)))
     order = Window.partitionBy("part").orderBy("deeper", "id")
-    beside = (part.select("id", F.array(F.lag("id", 1).over(order), F.lag("id", 2).over(order)).alias("others"))
-              .select("id", F.explode("others").alias("other")).where("other is not null"))
-
-    pairs = (to_hub.unionByName(beside).where("id <> other")
-             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    return _alike(steps.keep(pairs, "pairs"), sets, LIKELY)
+    before = [F.lag(F.struct(F.col("id").alias("other"), F.col("label").alias("other_label")), back).over(order) for back in (1, 2)]
+    beside = (part.select("id", "label", F.array(*before).alias("others")).select("id", "label", F.explode("others").alias("o"))
+              .where("o.other_label <> label").select("id", "o.other"))
+    return _ordered(to_hub.unionByName(beside))
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
-    """The pairs whose signatures have at least ``least`` equal hashes."""
+    """The pairs whose signatures have at least ``least`` ``equal`` hashes."""
     signatures = sets.select("id", "signature")
     equal = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda same: same))
     return (pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
             .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b")
-            .where(equal >= least).select("a", "b"))
+            .withColumn("equal", equal).where(F.col("equal") >= least).select("a", "b", "equal"))
 
 
-def pairs_between(labels: DataFrame, signed: DataFrame, sets: DataFrame, steps: _Steps) -> DataFrame:
+def pairs_between(labels: DataFrame, signed: DataFrame, steps: _Steps) -> DataFrame:
     """All pairs ``a``, ``b`` of sets with different ``labels`` (``id``, ``label``) that can be similar."""
     # ``rest`` counts the shingles from this one on; two sets whose first common shingle it is share no more than that.
     rows = (signed.join(labels, "id").select("id", "label", F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("place", "shingle"))
@@ -186,10 +206,9 @@ def pairs_between(labels: DataFrame, signed: DataFrame, sets: DataFrame, steps:
                .select("shingle", F.col("id").alias("a"), F.col("label").alias("label_a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a")))
     larger = rows.select("shingle", F.col("id").alias("b"), F.col("label").alias("label_b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"))
     enough = (100 + SIMILAR) * F.least("rest_a", "rest_b") >= SIMILAR * (F.col("n_a") + F.col("n_b"))
-    pairs = (smaller.join(larger, (smaller["shingle"] == larger["shingle"]) & (F.col("label_a") != F.col("label_b")) & enough
-                          & ((F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
-             .select("a", "b").distinct())
-    return _alike(steps.keep(pairs, "pairs-between"), sets, POSSIBLE)
+    return (smaller.join(larger, (smaller["shingle"] == larger["shingle"]) & (F.col("label_a") != F.col("label_b")) & enough
+                         & ((F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
+            .select("a", "b").distinct())
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -242,17 +261,21 @@ def label_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # From here on, one set stands for all documents that have it.
     sets = steps.keep(signed.where("id is not null and digest is not null").groupBy("digest")
                       .agg(F.min("id").alias("id"), F.max("signature").alias("signature")), "sets")
-    pairs = steps.keep(candidates(sets.select("id", "signature"), steps), "likely")
-    links = steps.keep(confirm(pairs, docs, id_col, text_col), "confirmed")
-    found = components(links, steps)
-    labels = steps.keep(sets.select("digest", "id").join(found, "id", "left").select("digest", "id", F.coalesce("label", "id").alias("label")), "labels")
-    label_of = labels.select("id", "label")
-    between = steps.keep(pairs_between(label_of, signed, sets, steps), "likely-between")
-    links = (confirm(between, docs, id_col, text_col)
-             .join(label_of.withColumnsRenamed({"id": "a", "label": "label_a"}), "a").join(label_of.withColumnsRenamed({"id": "b", "label": "label_b"}), "b")
-             .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
-    joined = components(links, _Steps(docs.sparkSession)).select(F.col("id").alias("label"), F.col("label").alias("further"))
-    classes = steps.keep(labels.join(joined, "label", "left").select("digest", F.coalesce("further", "label").alias("component")), "classes")
+    labels = sets.select("id", F.col("id").alias("label"))
+    placed = regions(sets.select("id", "signature"), steps)
+
+    def joined(labels: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+        """``labels`` after joining those of similar pairs; each search leaves fewer and larger groups to the next."""
+        likely = steps.keep(pairs.select("a", "b"), f"likely-{name}")
+        links = (confirm(likely, docs, id_col, text_col).join(labels.withColumnsRenamed({"id": "a", "label": "label_a"}), "a")
+                 .join(labels.withColumnsRenamed({"id": "b", "label": "label_b"}), "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        further = components(links, _Steps(docs.sparkSession)).select(F.col("id").alias("label"), F.col("label").alias("further"))
+        return steps.keep(labels.join(further, "label", "left").select("id", F.coalesce("further", "label").alias("label")), f"labels-{name}")
+
+    labels = joined(labels, closest_hubs(placed, sets, steps), "hubs")
+    labels = joined(labels, _alike(steps.keep(region_pairs(placed, labels, steps), "pairs-region"), sets, LIKELY), "region")
+    labels = joined(labels, _alike(steps.keep(pairs_between(labels, signed, steps), "pairs-between"), sets, POSSIBLE), "between")
+    classes = steps.keep(sets.join(labels, "id").select("digest", F.col("label").alias("component")), "classes")
     return (signed.select("id", "n_shingles", "digest").join(classes, "digest", "left")
             .withColumn("component_id", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")))
             .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
