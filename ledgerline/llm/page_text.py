@@ -29,6 +29,7 @@ from ledgerline.llm.text_batches import slices
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
+HEADING = re.compile("h[1-6]")
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 # Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -60,11 +61,17 @@ def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
         attributes and tag not in ("html", "body", "article", "main") and HIDDEN.search(attributes))
 
 
-def _aside_name(tag: str, attributes: str) -> str:
-    """The word by which an element seems to be something other than article text, or ""."""
-    if not attributes or tag in ("html", "body", "article", "main"):
+def _aside_name(tag: str, attributes: str, inside_article: bool) -> str:
+    """The word by which an element seems to be something other than article text, or "".
+
+    Inside an article, ids do not count: site generators make them from headings. A heading or
+    an element within a line is never named as an aside.
+    """
+    if not attributes or tag in ("html", "body", "article", "main") or tag in INLINE or HEADING.fullmatch(tag):
         return "form" if tag == "form" else ""
     for m in NAMED.finditer(attributes):
+        if inside_article and m[1].lower() == "id":
+            continue
         for name in (m[2] or m[3] or m[4] or "").split():
             parts = [part.lower() for part in NAME_PARTS.findall(name)]
             for before, part in zip(["", *parts], parts):
@@ -127,10 +134,10 @@ def _blocks(html: str) -> Iterator[tuple[tuple[int, ...], tuple[str, ...], str,
                         break
             number += 1
             inside = any(t in ("article", "main") for t, _, _ in stack)
-            name = _aside_name(tag, m[3])
-            if name and tag not in INLINE:
+            name = _aside_name(tag, m[3], inside)
+            if name:
                 named[number] = name
-            stack.append((tag, number, bool(stack and stack[-1][2] or name and tag in INLINE) or _is_aside(tag, m[3], inside)))
+            stack.append((tag, number, bool(stack and stack[-1][2]) or _is_aside(tag, m[3], inside)))
             if tag in RAW:
                 end = re.compile(f"</{tag}\\b", re.I).search(html, at)
                 at = end.start() if end else len(html)
@@ -175,15 +182,17 @@ def main_text(html: str | None) -> str:
         marks[path] += len(PUNCTUATION.findall(text))
     weight = {path: (length[path] - linked[path]) * (0.1 + marks[path] / (1 + marks[path])) for path in length}
     # Share each path's weight with its containers, by how much of its text lies in each.
-    held: dict[tuple[int, ...], float] = defaultdict(float)
+    held: dict[int, float] = defaultdict(float)
+    total, depths = 0.0, {}
     for numbers, path, text, _ in blocks:
-        for depth in range(len(numbers) + 1):
-            held[numbers[:depth]] += weight[path] * len(text) / length[path]
-    total = held[()]
-    # A single paragraph is not a container, however long it is.
-    inner = {numbers[:depth] for numbers, path, _, _ in blocks for depth in range(len(numbers) + 1)
-             if not depth or path[depth - 1] in SCOPES or path[depth - 1] == "html"}
-    article = max((c for c in inner if held[c] >= ENOUGH * total), key=len)
+        share = weight[path] * len(text) / length[path]
+        total += share
+        for depth, (number, tag) in enumerate(zip(numbers, path), 1):
+            held[number] += share
+            if tag in SCOPES or tag == "html":  # a single paragraph is not a container, however long it is
+                depths[number] = depth
+    middle = max((number for number in depths if held[number] >= ENOUGH * total), key=depths.get, default=None)
+    article = next((numbers[:depths[middle]] for numbers, *_ in blocks if middle in numbers), ()) if middle else ()
     times = Counter(path for _, path, _, _ in blocks)
     prose = {path for path in length if marks[path] and length[path] >= SENTENCE * times[path] or path and path[-1] == "h1"}
     for numbers, path, _, _ in blocks:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from ledgerline.llm.page_text import extract_pages, main_text
 
 PARAGRAPH = "The river rose in spring, and the mill stood still; nobody minded, as the bread was baked."
@@ -40,6 +42,18 @@ def test_names_and_forms_around_the_article():
     assert main_text(f"<div>{text}</div><div class=comments>{text * 4}</div>") == "\n\n".join([PARAGRAPH] * 3)
 
 
+def test_ids_and_inline_names_inside_the_article():
+    parts = "".join(f"<h2 id='{name}'>About {name}</h2><section id='{name}-2'><p>{PARAGRAPH}</p></section>" for name in ("related-work", "comments", "search"))
+    page = f"<body><div><a href=/>Home</a></div><article><p>The <span class='share'>share</span> price rose, again.</p>{parts}</article></body>"
+    assert main_text(page) == "\n\n".join(["The share price rose, again.", *(x for name in ("related-work", "comments", "search") for x in (f"About {name}", PARAGRAPH))])
+
+
+def test_deeply_nested_pages_take_little_time():
+    started = time.process_time()
+    assert main_text("<div>some words, nested " * 2000).count("nested") == 2000
+    assert time.process_time() - started < 10
+
+
 def test_odd_pages(spark):
     assert [main_text(p) for p in (None, "", "<", "<p", "plain", "<script>x", "<!-- open", "<div>" * 2000 + "deep")] == \
         ["", "", "<", "<p", "plain", "", "", "deep"]
