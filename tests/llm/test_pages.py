@@ -50,7 +50,7 @@ def test_ids_and_inline_names_inside_the_article():
 
 def test_deeply_nested_pages_take_little_time():
     started = time.process_time()
-    assert main_text("<div>some words, nested " * 2000).count("nested") == 2000
+    assert main_text(f"<div>{PARAGRAPH}" * 2000).count("\n\n") == 1999
     assert time.process_time() - started < 10
 
 
