@@ -162,7 +162,10 @@ def test_near_copies_meet_in_the_most_crowded_regions(spark, monkeypatch):
             text[place] = f"p{pair}"
         rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join([*text, "end"]))]
     signed = near_copies.sign(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
-    found = near_copies.candidates(signed, near_copies._Steps(spark)).where("a % 2 = 0 and b = a + 1").count()
+    steps = near_copies._Steps(spark)
+    signed, apart = signed.select("id", "signature"), signed.selectExpr("id", "id as label")
+    pairs = near_copies.region_pairs(near_copies.regions(signed, steps), apart, steps)
+    found = near_copies._alike(pairs, signed, near_copies.LIKELY).where("a % 2 = 0 and b = a + 1").count()
     assert found == 200
 
 
