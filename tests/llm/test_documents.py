@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,13 +220,30 @@ def test_text_model_beats_word_counts(spark):
     training = docs.where("doc_id < 300")
     counts = text_model.count_words(training.select("text")).cache()
     model = text_model.train(training, F.col("doc_id"), "text", counts)
-    assert model.class_tokens.sum() == 300 * 61
+    assert model.leaf_tokens.sum() == 300 * 61
     odd = docs.where("doc_id >= 300").union(spark.createDataFrame([(None, None), (1, ""), (1, "")], docs.schema))
     got = text_model.score_texts(odd, model, counts, "doc_id", "text").collect()
     assert len(got) == 103 and sum(r["n_tokens"] == 1 for r in got) == 3
     assert sum(r["score"] for r in got) > sum(r["base_score"] for r in got)
 
 
+def test_text_model_counts_equal_plain_counting(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(text_model, "FREQUENT", 20)  # so that most words are joined
+    words = {n: [*re.sub("[A-Z]", lambda m: m[0].lower(), " ".join(WORD.findall(t or ""))).split(" "), "\n"] for n, (_, t, *_) in enumerate(texts)}
+    words = {n: [w for w in one if w] for n, one in words.items()}
+    learned = collections.Counter(w for n in words if n % 2 for w in words[n])
+    training = docs.where("row % 2 = 1")
+    counts = text_model.count_words(training.select(F.coalesce("text", F.lit("")).alias("text"))).cache()
+    model = text_model.train(training, F.col("row"), "text", counts)
+    total = sum(learned.values()) + 0.1 * (len(learned) + 1)
+    got = text_model.score_texts(docs, model, counts, "row", "text").collect()
+    assert sorted((r["row"], r["n_tokens"], r["n_known"]) for r in got) == [(n, len(one), sum(w in learned for w in one)) for n, one in words.items()]
+    for r in got:
+        assert r["base_score"] == pytest.approx(sum(math.log10((learned[w] + 0.1) / total) for w in words[r["row"]]))
+    for prior in text_model.class_priors(model.leaf_tokens):
+        assert np.exp(prior).sum(1) == pytest.approx(1, abs=1e-4)
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"la": "aeioulnrst", "ru": "аеиоулнрст", "xx": "bcdfgaeiou"}
 
