@@ -2,8 +2,9 @@
 
 Each detected value is replaced by another of its kind and format: digits stay
 digits, letters stay letters of their script, case and sort (vowel or consonant),
-separators stay where they are. The replacement is a keyed permutation of all
-values of that format. So the same value gets the same surrogate everywhere, which
+separators stay where they are and do not count: a number gets the same surrogate in any
+spacing, and a name in any case. The replacement is a keyed permutation of all
+values of that format in which none stays as it is. So the same value gets the same surrogate everywhere, which
 keeps references between texts, and two values never get the same one, in a
 corpus of any size and without a table of what was seen. Without the key it cannot be
 undone. Given names are exchanged within lists by gender.
@@ -16,6 +17,8 @@ from __future__ import annotations
 
 import hmac
 import re
+import secrets
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -28,7 +31,7 @@ from ledgerline.llm.text_batches import slices
 from ledgerline.session import new_work_dir
 
 ROUNDS = 8
-# Characters that replace each other. Everything else in a value stays as it is.
+# Characters that replace each other. For letters of other scripts, see ``_alphabet``. Everything else in a value stays as it is.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèìòùâêîôûäëïöü", "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜ",
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
 HEX = {"0123456789abcdef": re.compile("[0-9a-f]+"), "0123456789ABCDEF": re.compile("[0-9A-F]+")}
@@ -38,13 +41,13 @@ GIVEN = {
     "male": "Albert Andreas Antonio Carlos Daniel David Frank George Hans Ivan James John Jorge Juan Klaus Louis Marco Martin Michael Paul Peter Pierre Robert Thomas William".split(),
 }
 LISTED = {name: names for names in GIVEN.values() for name in names}
-TITLES = "Mr Mrs Ms Herr Frau Monsieur Madame Señor Señora Г-н Г-жа".split()
+TITLES = "Dr Prof Mr Mrs Ms Herr Frau Monsieur Madame Señor Señora Г-н Г-жа".split()
 CAPITAL = "[A-ZÀ-ÖØ-ÞĆČĎĞĚİŁŃŇŐŘŚŞŠŤŰŹŻŽΑ-ΩА-ЯЁ]"
 REST = r"[^\W\d_]+(?:['’-][^\W\d_]{2,})*"  # of a name, without a genitive ending
 FAMILY = f"{CAPITAL}(?:['’]{CAPITAL})?{REST}"
 
 _KINDS = {
-    "email": r"(?<![\w.+-])[\w.+%-]+@(?:[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\w.+%-])[\w.+%-]+@(?:[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b\s*[=:]\s*[\"']?)(?P<secret_value>[A-Za-z0-9+/_-]{12,})",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b",
@@ -56,6 +59,8 @@ _KINDS = {
 DETECT = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
 # What else can begin where a value of a kind was rejected.
 OTHERWISE = {kind: re.compile("|".join(f"(?P<{k}>{p})" for k, p in _KINDS.items() if k != kind)) for kind in ("card", "iban")}
+# Country codes of phone numbers: those of one digit, of two, and all others.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 SHORTEST = {"card": 13, "iban": 15}  # digits or letters
 DIGIT = re.compile("[0-9]")
 PERSON = re.compile("|".join([*TITLES, *(f"{name} " for name in LISTED)]))
@@ -74,27 +79,68 @@ def _number(key: bytes, *parts: str) -> int:
     return int.from_bytes(hmac.new(key, "\0".join(parts).encode(), sha256).digest() * 2, "big")
 
 
+@lru_cache(maxsize=10_000)
+def _alphabet(letter: str, alphabets: tuple[str, ...]) -> str:
+    """The characters that ``letter`` can become.
+
+    Letters outside ``alphabets`` become others of their script, among the 128 code points around them.
+    """
+    def sort(c: str) -> tuple:
+        return unicodedata.name(c, "").split(" ")[0], c.upper() == c
+
+    def plain(c: str) -> bool:  # keeps its length and comes back when its case is changed
+        return c.isalpha() and c.lower() == c and len(c.upper()) == 1 and c.upper().lower() == c
+
+    for alphabet in alphabets:
+        if letter in alphabet:
+            return alphabet
+    if letter.isascii() or not plain(letter):
+        return ""
+    first = ord(letter) & ~127
+    return "".join(c for c in map(chr, range(max(first, 128), first + 128)) if plain(c) and sort(c) == sort(letter) and not any(c in a for a in alphabets))
+
+
 def permute(value: str, key: bytes, kind: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
     """Another value of the same format; distinct values of a format stay distinct.
 
     The changeable characters are split in two halves, and each half in turn is
     shifted by an amount that depends on the other (a Feistel network), which can be
-    walked back and so never joins two values.
+    walked back and so never joins two values. Half way, one character moves on by one, and
+    the same turns are walked back: so no value becomes itself.
     """
-    where = [next((a for a in alphabets if c in a), "") for c in value]
-    places = [i for i, a in enumerate(where) if a]
-    shape = "".join(chr(65 + alphabets.index(a)) if a else c for a, c in zip(where, value))
+    where = [_alphabet(c, alphabets) for c in value]
+    places = [i for i, a in enumerate(where) if len(a) > 1]
+    if not places:
+        return value
+    shape = "".join(a[0] if a else c for a, c in zip(where, value))
     halves = places[::2], places[1::2]
     signs = list(value)
-    for turn in range(ROUNDS):
+
+    def move(place: int, steps: int) -> None:
+        signs[place] = where[place][(where[place].index(signs[place]) + steps) % len(where[place])]
+
+    for turn, way in [*((turn, 1) for turn in range(ROUNDS)), (0, 0), *((turn, -1) for turn in reversed(range(ROUNDS)))]:
+        if not way:
+            move(places[0], 1)
+            continue
         own, other = halves[turn % 2], halves[1 - turn % 2]
         shift = _number(key, kind, shape, str(turn), "".join(signs[i] for i in other))
         for i in own:
             shift, step = divmod(shift, len(where[i])) if shift else divmod(_number(key, kind, shape, str(i), str(turn)), len(where[i]))
-            signs[i] = where[i][(where[i].index(signs[i]) + step) % len(where[i])]
+            move(i, way * step)
     return "".join(signs)
 
 
+def _without_separators(value: str) -> str:
+    return re.sub(r"[^\w+]", "", value)
+
+
+def _separated(changed: str, value: str) -> str:
+    """``changed`` with the separators of ``value``."""
+    signs = iter(changed)
+    return "".join(next(signs) if c.isalnum() or c == "+" else c for c in value)
+
+
 def _check_digit(digits: str) -> str:
     """The last digit of a card number (Luhn)."""
     total = sum(int(d) if i % 2 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits)))
@@ -102,20 +148,27 @@ def _check_digit(digits: str) -> str:
 
 
 def _iban_checked(value: str) -> str:
-    """An account number with the check digits that its other characters need."""
-    body = value[4:].replace(" ", "") + value[:2] + "00"
+    """An account number, without spaces, with the check digits that its other characters need."""
+    body = value[4:] + value[:2] + "00"
     return f"{value[:2]}{98 - int(''.join(str(int(c, 36)) for c in body)) % 97:02d}{value[4:]}"
 
 
+def _lower(name: str) -> str:
+    """A name in lower case, letter by letter; the few letters that would become two stay."""
+    return "".join(c.lower() if len(c.lower()) == 1 else c for c in name)
+
+
 def _name(name: str, key: bytes) -> str:
-    """Another name, the same wherever it stands: listed ones stay in their list, all others outside the lists."""
-    if name in LISTED:
-        order = sorted(LISTED[name], key=lambda n: _number(key, "given", n))
-        return order[(order.index(name) + 1) % len(order)]
-    name = permute(name, key, "name")
-    while name in LISTED:
-        name = permute(name, key, "name")
-    return name
+    """Another name, the same wherever it stands and in the same case: listed ones stay in their list, all others outside the lists."""
+    lower, titled = _lower(name), name[:1] + _lower(name[1:])
+    if titled in LISTED:
+        order = sorted(LISTED[titled], key=lambda n: _number(key, "given", n))
+        changed = order[(order.index(titled) + 1) % len(order)]
+        return changed.upper() if name.isupper() else changed
+    changed = permute(lower, key, "name")
+    while changed.capitalize() in LISTED:
+        changed = permute(changed, key, "name")
+    return "".join(c.upper() if old != low else c for c, old, low in zip(changed, name, lower))
 
 
 def _digits_of(value: str) -> tuple[str, ...]:
@@ -126,16 +179,16 @@ def _digits_of(value: str) -> tuple[str, ...]:
 @lru_cache(maxsize=100_000)
 def surrogate(value: str, kind: str, key: bytes) -> str | None:
     """The replacement of a detected value, or None if it is not of that kind after all."""
+    plain = _without_separators(value)
     if kind == "card":
-        digits = re.sub(r"\D", "", value)
-        if _check_digit(digits[:-1]) != digits[-1]:
+        if _check_digit(plain[:-1]) != plain[-1]:
             return None
-        changed = permute(value[:-1], key, kind)
-        return changed + _check_digit(re.sub(r"\D", "", changed))
+        changed = permute(plain[:-1], key, kind)
+        return _separated(changed + _check_digit(changed), value)
     if kind == "iban":
-        if _iban_checked(value) != value:
+        if _iban_checked(plain) != plain:
             return None
-        return _iban_checked(value[:4] + permute(value[4:], key, kind))
+        return _separated(_iban_checked(plain[:4] + permute(plain[4:], key, kind)), value)
     if kind == "address":
         numbers, changed = [int(n) for n in value.split(".")], []
         for turn in range(ROUNDS):  # the same network over four numbers below 256
@@ -154,9 +207,10 @@ def surrogate(value: str, kind: str, key: bytes) -> str | None:
         while _digits_of(value) != alphabets:  # would be the surrogate of a value with other digits
             value = permute(value, key, kind, alphabets)
         return value
-    if kind == "phone" and value[0] == "+":
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-        return country + permute(value[len(country):], key, country)
+    if kind == "phone":
+        country = COUNTRY.match(plain)
+        country = country[0] if country else ""
+        return _separated(country + permute(plain[len(country):], key, kind + country), value)
     if kind == "person":
         return " ".join(_name(name, key) for name in value.split(" "))
     return permute(value, key, kind)
@@ -207,7 +261,8 @@ def _find(text: str, key: bytes) -> list[dict]:
 
 def _mentions(text: str, found: list[dict], key: bytes) -> list[dict]:
     """All other places where the persons in ``found`` are named, in full or in part."""
-    names = {name for one in found if one["kind"] == "person" for name in text[one["start"]:one["end"]].split(" ") if name[0].isupper()}
+    names = {name for one in found if one["kind"] == "person" for name in text[one["start"]:one["end"]].split(" ") if not name[0].islower()}
+    names |= {name.upper() for name in names if len(name) > 2}
     if not names:
         return []
     one_name = "(?:" + "|".join(map(re.escape, sorted(names, key=lambda name: (-len(name), name)))) + r")(?!\w)"
@@ -220,8 +275,12 @@ def _mentions(text: str, found: list[dict], key: bytes) -> list[dict]:
 
 
 def _digest(value: str, kind: str, key: bytes) -> bytes:
-    """A keyed digest of a value; the case of mail addresses does not count."""
-    return hmac.new(key, (value.lower() if kind == "email" else value).encode(), sha256).digest()
+    """A keyed digest of a value; the case of names and mail addresses does not count, nor do separators in numbers."""
+    if kind in ("card", "iban", "phone"):
+        value = _without_separators(value)
+    elif kind in ("email", "person"):
+        value = _lower(value)
+    return hmac.new(key, value.encode(), sha256).digest()
 
 
 def replace_with_digests(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -262,17 +321,19 @@ def replace_in_documents(docs: DataFrame, key: bytes, id_col: str = "doc_id", te
 def collisions(replaced: DataFrame) -> DataFrame:
     """Surrogates in the result of ``replace_with_digests`` that stand for more than one value; a check that finds none."""
     spans = replaced.select(F.explode("entities").alias("e"))
-    surrogate = F.when(F.col("e.kind") == "email", F.lower("e.surrogate")).otherwise(F.col("e.surrogate"))
+    surrogate = (F.when(F.col("e.kind").isin("email", "person"), F.lower("e.surrogate"))
+                 .when(F.col("e.kind").isin("card", "iban", "phone"), F.regexp_replace("e.surrogate", "[^0-9A-Za-z+]", "")).otherwise(F.col("e.surrogate")))
     return (spans.select("e.kind", surrogate.alias("surrogate"), "e.value").distinct()
             .groupBy("kind", "surrogate").agg(F.count("*").alias("values")).where("values > 1"))
 
 
 def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents with personal data replaced, under the key that the session setting names.
+    """All documents with personal data replaced, under the key in the setting ``spark.ledgerline.surrogate.key``.
 
-    Fails if two values got the same surrogate.
+    Without the setting, the run makes a random key and forgets it: surrogates then agree
+    within the run only. Fails if two values got the same surrogate.
     """
-    key = spark.conf.get("spark.ledgerline.surrogate.key", "set spark.ledgerline.surrogate.key to a secret of your own")
+    key = spark.conf.get("spark.ledgerline.surrogate.key", None) or secrets.token_hex(32)
     docs, folder = spark.read.parquet(f"{tables}/documents.parquet"), new_work_dir(spark, "surrogates")
     replace_with_digests(docs, key.encode()).write.parquet(f"{folder}/replaced")
     replaced = spark.read.parquet(f"{folder}/replaced")

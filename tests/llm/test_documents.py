@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -210,6 +211,29 @@ def test_surrogates_of_all_mentions_of_a_person(spark):
     assert surrogates.collisions(same).count() == 1
 
 
+def test_surrogates_in_any_script_spacing_and_case():
+    """Made-up names and numbers."""
+    for name in ("王伟", "Żółć", "Đỗ", "Öz", "Ng", "Иванова", "Παπάς", "כהן"):
+        text = f"Frau {name} came."
+        changed, found = surrogates.replace_private(text, b"k")
+        assert len(found) == 1 and name not in changed and len(changed) == len(text)
+    short = [a + b for a in "bcdfghjklmnpqrstvwxyz" for b in "aeiou"]
+    for key in (b"1", b"2", b"3"):
+        changed = [surrogates.permute(name, key, "name") for name in short]
+        assert sorted(changed) == short and not any(map(str.__eq__, changed, short))
+    for kind, one, other in (("card", "4111 1111 1111 1111", "4111-1111-1111-1111"), ("phone", "+49 170 555 1234", "+491705551234"),
+                             ("iban", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000"), ("person", "Anna Kern", "ANNA KERN")):
+        both = [surrogates.surrogate(value, kind, b"k") for value in (one, other)]
+        assert re.sub("[ -]", "", both[0]).upper() == re.sub("[ -]", "", both[1]).upper() and both[0] != one
+    assert surrogates.replace_private("Dr. Kern met KERN.", b"k")[1][1]["start"] == 13
+
+
+def test_surrogates_take_linear_time_on_encoded_text():
+    start = time.process_time()
+    surrogates.replace_private("%D0%BF" * 100_000, b"k")
+    assert time.process_time() - start < 5
+
+
 def test_text_model_beats_word_counts(spark):
     """Two made-up languages: the words before tell which one goes on."""
     def sentence(n):
