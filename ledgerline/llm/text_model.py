@@ -77,16 +77,16 @@ def contexts(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def choices(ids: np.ndarray, starts: np.ndarray, weights: np.ndarray, priors: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each level, the buckets of every token's features, the log probabilities of all classes, and the class taken."""
-    hashes = contexts(ids, starts)
+    hashes, ones = contexts(ids, starts), np.ones((CLASSES, 1), np.float32)
     for level, prior in enumerate(priors):
         way = ids % np.uint64(CLASSES ** level)
-        found = (mix(hashes + (way * np.uint64(LEVELS) + np.uint64(level)) * STEP) % np.uint64(len(weights))).astype(np.int64)
-        logits = prior[way.astype(np.int64)]
+        found = (mix(hashes + (way * np.uint64(LEVELS) + np.uint64(level)) * STEP) & np.uint64(len(weights) - 1)).astype(np.int64)
+        logs = np.take(prior, way.astype(np.int64), axis=0)
         for one in found:
-            logits += weights[one]
-        logits -= logits.max(1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(1, keepdims=True))
-        yield found, logits, (ids // np.uint64(CLASSES ** level) % np.uint64(CLASSES)).astype(np.int64)
+            logs += np.take(weights, one, axis=0)
+        # An update moves a weight by STEP_SIZE at most, so these powers stay within range.
+        logs -= np.log(np.exp(logs) @ ones)
+        yield found, logs, (ids // np.uint64(CLASSES ** level) % np.uint64(CLASSES)).astype(np.int64)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
