@@ -106,6 +106,18 @@ def best_products(queries: np.ndarray, floors: np.ndarray, own: np.ndarray, vect
     return rows[place < top], columns[place < top], sums[place < top]
 
 
+def _meetings(blocks: DataFrame, queries: DataFrame, tasks: int) -> DataFrame:
+    """Every block of candidates with every block of queries of its size.
+
+    Each of ``tasks`` groups has some of the candidates and sees all queries, block by block. The copies of the queries
+    are far larger than their file, from which Spark would guess that they can be broadcast.
+    """
+    everywhere = queries.select("size", F.col("ids").alias("own"), "floors", F.col("vectors").alias("queries"),
+                                F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
+    here = blocks.select("size", "ids", "vectors", F.pmod(F.xxhash64("ids"), F.lit(tasks)).cast("int").alias("task"))
+    return here.join(everywhere.hint("merge"), ["size", "task"])
+
+
 def _matches(pairs: DataFrame, top: int) -> DataFrame:
     """Query, candidate and score of what the blocks in ``pairs`` have in common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +158,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, top: int = 5, scale: float =
     level = sum((F.pmod(draw, F.lit(RATIO ** step)) == 0).cast("int") for step in range(1, 6))
     blocks = keep(_packed(usable(vectors).withColumns({"level": level, "floor": F.lit(0.0)}), scale, BLOCK), "blocks")
     asked = keep(usable(queries), "queries")
-    levels = blocks.groupBy("level").agg(F.sum(F.length("ids") / 8).alias("n")).collect()
+    levels = blocks.groupBy("level").agg(F.sum(F.length("ids") / 8).alias("n"), F.count("*").alias("blocks")).collect()
     # Levels too small to fill a block are searched with the highest one that does.
     highest = max((r["level"] for r in levels if r["n"] >= BLOCK / RATIO), default=0)
     query_blocks = -(-asked.count() // QUERY_BLOCK)
@@ -158,11 +170,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, top: int = 5, scale: float =
         bounded = (asked.join(floors, asked["id"] == floors["query_id"], "left")
                    .select("id", "vector", F.lit(0).alias("level"), F.coalesce(F.col("floor").cast("double"), F.lit(float("-inf"))).alias("floor")))
         packed = _packed(bounded.repartition(max(1, query_blocks)), scale, QUERY_BLOCK)
-        # Every task has some of the candidates and sees all queries, block by block.
-        everywhere = packed.select("size", F.col("ids").alias("own"), "floors", F.col("vectors").alias("queries"),
-                                   F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
-        here = blocks.where(F.col("level") == level if level < highest else F.col("level") >= level).drop("level", "floors")
-        pairs = here.withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks)).cast("int")).join(everywhere, ["size", "task"])
+        here = F.col("level") == level if level < highest else F.col("level") >= level
+        filled = sum(r["blocks"] for r in levels if r["level"] == level or r["level"] > level == highest)
+        pairs = _meetings(blocks.where(here), packed, max(1, min(tasks, filled)))
         ranked = found.union(_matches(pairs, top)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
         found = keep(ranked.select("query_id", "id", "score", "rank"), f"found-{level}").select("query_id", "id", "score")
     return spark.read.parquet(f"{folder}/found-0").select("query_id", "rank", F.col("id").alias(id_col), "score")

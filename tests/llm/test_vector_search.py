@@ -56,3 +56,13 @@ def test_large_numbers_stay_exact():
     vectors = np.array([[2.0 ** 30, 2.0 ** 30 + 1], [3.0, 5.0]])
     _, found, scores = best_products(vectors[:, :1], np.array([-np.inf]), np.array([9]), vectors, np.array([1, 2]), 1)
     assert found.tolist() == [1] and int(scores[0]) == 2 ** 30 * (2 ** 30 + 1) + 15
+
+
+def test_copies_of_queries_are_not_broadcast(spark, workdir):
+    schema = "size int, level int, ids binary, floors binary, vectors binary"
+    spark.createDataFrame([(1, 0, bytes(8), bytes(8), bytes(8))], schema).write.parquet(f"{workdir}/blocks")
+    blocks = spark.read.parquet(f"{workdir}/blocks")
+    meetings = vector_search._meetings(blocks, blocks, 3)
+    plan = meetings._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert meetings.count() == 1
