@@ -90,7 +90,8 @@ def near_words(words: DataFrame) -> DataFrame:
     others = lists.withColumnsRenamed({"word": "other", "n": "other_n"})
     near = ((F.col("word") < F.col("other")) & F.abs(F.length("word") - F.length("other")).between(0, 1)
             & (F.levenshtein("word", "other", 1) == 1))
-    pairs = lists.join(others, ["gram", "place"]).where(near).select("word", "n", "other", "other_n").distinct()
+    # A word enters many lists, so they are far larger than the words' files, from which Spark would guess that they can be broadcast.
+    pairs = lists.join(others.hint("merge"), ["gram", "place"]).where(near).select("word", "n", "other", "other_n").distinct()
     return pairs.select(F.explode(F.array(F.struct("word", F.col("other").alias("near"), F.col("other_n").alias("near_n")),
                                           F.struct(F.col("other").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))).alias("p")).select("p.*")
 
@@ -119,12 +120,12 @@ def group_variants(words: DataFrame, ratio: float = 2.0) -> DataFrame:
     while True:
         step += 1
         further = ahead.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        ahead = keep(ahead.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")),
+        ahead = keep(ahead.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")),
                      f"roots-{step}")
         if ahead.where("moved").isEmpty():
             break
         ahead = ahead.drop("moved")
-    return forms.join(ahead.drop("moved"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(ahead.drop("moved").hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def extract_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

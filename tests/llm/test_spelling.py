@@ -53,3 +53,9 @@ def test_words_of_odd_texts(spark):
                                  "doc_id long, text string, word string")
     assert sorted(map(tuple, sv.count_words(sv.extract_words(docs)).collect())) == [("größe", 4)]
     assert [tuple(r) for r in sv.spelling_variants(docs).collect()] == [("größe", None, "größe", 4, 0, None)]
+
+
+def test_gram_lists_are_not_broadcast(spark, workdir):
+    spark.createDataFrame([("letter", 5), ("better", 9)], "word string, n long").write.parquet(f"{workdir}/words")
+    plan = sv.near_words(spark.read.parquet(f"{workdir}/words"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
