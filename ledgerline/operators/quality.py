@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schema import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT_TRANSACTION, TableDefinition
@@ -78,10 +78,30 @@ def table_profile(df: DataFrame, key: str,
           for i, n in enumerate(names)])
 
 
-def key_and_null_counts(df: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
+def fact_profile(fact: DataFrame, conditions: dict[str, Column] | None = None) -> DataFrame:
+    """The counts of ``table_profile`` for the built fact, whose ids hardly ever repeat.
+
+    A grouping would hold every id of a task in memory, only to find one row for
+    each. Numbering the rows of an id instead needs them sorted, which
+    a freshly merged fact is already, and which can spill.
+    """
+    key = FACT_TRANSACTION.key
+    conditions = conditions or {}
+    names = {n: f"_c{i}" for i, n in enumerate(conditions)}
+    rows = fact.select(key, *[cond.alias(names[n]) for n, cond in conditions.items()])
+    earlier = Window.partitionBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    repeated = F.col("_nth") > 1
+    return (rows.withColumn("_nth", F.count(F.lit(1)).over(earlier))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(key).isNull()).alias("null_keys"),
+                 F.count_if(repeated).alias("duplicate_rows"),
+                 F.count_if(repeated & F.col(key).isNotNull()).alias("duplicate_non_null_rows"),
+                 *[F.count_if(c).alias(n) for n, c in names.items()]))
+
+
+def key_and_null_counts(df: DataFrame, table: str, key: str, columns: Sequence[str] = ()) -> DataFrame:
     """Key counts plus ``null_<i>``, the nulls of each listed column (see ``table_profile``)."""
-    return table_profile(df, key, {f"null_{i}": F.col(c).isNull()
-                                   for i, c in enumerate(columns)})
+    nulls = {f"null_{i}": F.col(c).isNull() for i, c in enumerate(columns)}
+    return fact_profile(df, nulls) if table == FACT_TRANSACTION.name else table_profile(df, key, nulls)
 
 
 def column_conditions(definition: TableDefinition) -> dict[str, tuple[str, str, Column]]:
@@ -101,8 +121,7 @@ def column_conditions(definition: TableDefinition) -> dict[str, tuple[str, str,
     return out
 
 
-def table_check_report(df: DataFrame, required: Sequence[str], key: str,
-                       not_null: Sequence[str] = ()) -> DataFrame:
+def table_check_report(df: DataFrame, table: TableDefinition, not_null: Sequence[str] = ()) -> DataFrame:
     """Checks of one built table, in order: required columns, key, mandatory columns.
 
     Rows: ``('required_columns', null)``, ``('pk_not_null', key)``,
@@ -110,12 +129,13 @@ def table_check_report(df: DataFrame, required: Sequence[str], key: str,
     each with its number of violations and its ``ordinal`` (1, 2, ...).
     """
     spark = df.sparkSession
-    n_missing = len(missing_columns(df, required))
+    key = table.key
+    n_missing = len(missing_columns(df, table.required))
     checkable = [c for c in not_null if c in df.columns]
     names = ([("pk_not_null", key), ("pk_unique", key)]
              + [("not_null", c) for c in not_null])
     if key in df.columns:
-        counts = key_and_null_counts(df, key, checkable)
+        counts = key_and_null_counts(df, table.name, key, checkable)
         values = [F.col("null_keys"), F.col("duplicate_rows")] + [
             F.col(f"null_{checkable.index(c)}") if c in checkable else F.lit(None).cast("long")
             for c in not_null]
@@ -147,20 +167,19 @@ def raise_first_failure(report: DataFrame, table: str) -> None:
 
 
 def check_dim_customer(dim: DataFrame) -> DataFrame:
-    return table_check_report(dim, DIM_CUSTOMER.required, DIM_CUSTOMER.key)
+    return table_check_report(dim, DIM_CUSTOMER)
 
 
 def check_dim_account(dim: DataFrame) -> DataFrame:
-    return table_check_report(dim, DIM_ACCOUNT.required, DIM_ACCOUNT.key, ACCOUNT_MANDATORY)
+    return table_check_report(dim, DIM_ACCOUNT, ACCOUNT_MANDATORY)
 
 
 def check_dim_branch(dim: DataFrame) -> DataFrame:
-    return table_check_report(dim, DIM_BRANCH.required, DIM_BRANCH.key)
+    return table_check_report(dim, DIM_BRANCH)
 
 
 def check_fact_transaction(fact: DataFrame) -> DataFrame:
-    return table_check_report(fact, FACT_TRANSACTION.required, FACT_TRANSACTION.key,
-                              FACT_MANDATORY)
+    return table_check_report(fact, FACT_TRANSACTION, FACT_MANDATORY)
 
 
 def pk_null_counts(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -174,7 +193,7 @@ def pk_null_counts(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def pk_duplicate_counts(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Rows minus distinct keys per table (all null keys count as one value)."""
-    parts = [key_and_null_counts(df, key)
+    parts = [table_profile(df, key)
              .select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
                      F.col("duplicate_rows").alias("violations"))
              for name, (df, key) in tables.items()]
@@ -239,7 +258,7 @@ def constraint_violations(tables: dict[str, DataFrame],
             continue
         df = tables[c.name]
         if include_keys:
-            parts.append(key_and_null_counts(df, c.key).select(
+            parts.append(table_profile(df, c.key).select(
                 F.lit(c.name).alias("table_name"),
                 F.lit("primary_key").alias("constraint_name"),
                 F.lit(c.key).alias("column_name"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerline import jobs
+from ledgerline.operators import quality
 
 
 def _plan(df) -> str:
@@ -61,3 +62,9 @@ def test_a_hot_account_is_split_over_tasks(spark, tables):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_the_fact_check_neither_groups_ids_nor_joins_accounts(spark, tables):
+    plan = _plan(quality.check_fact_transaction(jobs.fact_transaction(spark, tables)))
+    assert "keys=[TransactionID" not in plan and "keys=[transaction_id" not in plan
+    assert "Join" not in plan

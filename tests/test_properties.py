@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerline.operators.dedup import dedup_by_priority
 
@@ -97,3 +98,12 @@ def test_split_and_daily_totals_are_whole(spark, rows, known):
     amounts = [c for _, _, _, c in rows if c != 0]
     total_amount = sum(r["TotalAmount"] or 0 for r in totals)
     assert total_amount == sum(amounts)
+
+
+def test_fact_counts_equal_those_of_a_grouping(spark):
+    from ledgerline.operators.quality import fact_profile, table_profile
+    rows = spark.createDataFrame([(1, None), (1, 5), (1, None), (2, 7), (None, 1), (None, None)], "TransactionID long, Amount int")
+    conditions = {"no_amount": F.col("Amount").isNull()}
+    got = fact_profile(rows, conditions).first().asDict()
+    assert got == table_profile(rows, "TransactionID", conditions).first().asDict()
+    assert got == {"rows": 6, "null_keys": 2, "duplicate_rows": 3, "duplicate_non_null_rows": 2, "no_amount": 3}
