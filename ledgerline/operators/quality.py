@@ -193,7 +193,7 @@ def pk_null_counts(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def pk_duplicate_counts(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Rows minus distinct keys per table (all null keys count as one value)."""
-    parts = [table_profile(df, key)
+    parts = [key_and_null_counts(df, name, key)
              .select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
                      F.col("duplicate_rows").alias("violations"))
              for name, (df, key) in tables.items()]
