@@ -258,7 +258,7 @@ def constraint_violations(tables: dict[str, DataFrame],
             continue
         df = tables[c.name]
         if include_keys:
-            parts.append(table_profile(df, c.key).select(
+            parts.append(key_and_null_counts(df, c.name, c.key).select(
                 F.lit(c.name).alias("table_name"),
                 F.lit("primary_key").alias("constraint_name"),
                 F.lit(c.key).alias("column_name"),

@@ -73,3 +73,8 @@ def test_the_fact_check_neither_groups_ids_nor_joins_accounts(spark, tables):
 def test_unique_key_counts_do_not_group_the_ids_of_the_fact(spark, tables):
     plan = _plan(quality.pk_duplicate_counts({"FactTransaction": (jobs.fact_transaction(spark, tables), "TransactionID")}))
     assert "keys=[TransactionID" not in plan and "keys=[transaction_id" not in plan
+
+
+def test_constraints_do_not_group_the_ids_of_the_fact(spark, tables):
+    plan = _plan(quality.constraint_violations({"FactTransaction": jobs.fact_transaction(spark, tables)}))
+    assert "keys=[TransactionID" not in plan and "keys=[transaction_id" not in plan
